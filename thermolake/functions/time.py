@@ -90,3 +90,14 @@ def recent_cutoff(as_of: datetime, minutes: int) -> int:
 
 def as_of_minute(as_of: datetime) -> int:
     return as_epoch_seconds(as_of) // 60
+
+
+def ntz_literal(instant: datetime) -> Column:
+    """A zone-less timestamp literal with exactly the wall time of ``instant``.
+
+    ``F.lit`` would interpret a naive datetime in the Python process's zone;
+    a typed SQL literal does not.
+    """
+    if instant.tzinfo is not None:
+        instant = instant.astimezone(timezone.utc).replace(tzinfo=None)
+    return F.expr(f"TIMESTAMP_NTZ'{instant.isoformat(sep=' ')}'")
