@@ -66,3 +66,19 @@ def ordered_with_previous(
     drop = ["_bucket", "_rn", "_offset", "_prev_last", "_k_bucket"] + [f"_lag_{c}" for c in carry]
     drop += [f"_k_{k}" for k in keys]
     return out.drop(*drop)
+
+
+def running_max(df: DataFrame, order: Sequence[str], bucket: Column, value: Column, name: str) -> DataFrame:
+    """Add ``name``: the maximum of ``value`` over all rows up to and including
+    this one in global ``order``, computed per bucket of the leading order
+    column and carried across buckets through a per-bucket summary (one row
+    per bucket), so no single task sees the whole table."""
+    order = list(order)
+    b = df.withColumn("_bucket", bucket).withColumn("_v", value)
+    inner = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = b.withColumn("_local", F.max("_v").over(inner))
+    summary = local.groupBy("_bucket").agg(F.max("_v").alias("_bmax"))
+    across = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(F.col("_bucket").alias("_cb"), F.max("_bmax").over(across).alias("_carry"))
+    j = local.join(F.broadcast(carry), F.col("_bucket") == F.col("_cb"))
+    return j.withColumn(name, F.greatest("_local", "_carry")).drop("_bucket", "_v", "_local", "_cb", "_carry")
