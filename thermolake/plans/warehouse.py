@@ -234,7 +234,7 @@ UNION ALL SELECT 'sensor_msg_detail', count(*)
 TRUNCATE_RELOAD_SQL = "SELECT id, guid, ts, temp, created FROM reading"
 
 READING_UPSERT_MERGE_SQL = """
-SELECT arg_max(id, id) AS id, guid, ts, arg_max(temp, id) AS temp, arg_max(created, id) AS created
+SELECT max(id) AS id, guid, ts, arg_max_null(temp, id) AS temp, arg_max_null(created, id) AS created
 FROM reading GROUP BY guid, ts
 """
 
