@@ -28,7 +28,7 @@ from thermolake.operators.records import (
     typed_bodies,
 )
 from thermolake.session import new_work_folder
-from thermolake.sources.staged_json import manifest_entries
+from thermolake.sources.staged_json import manifest_entries, read_staged_files
 from thermolake.tables import READING, SENSOR_DEVICE, read_table
 
 MANIFEST_MISSING = "Mandatory file in manifest not found"
@@ -165,6 +165,13 @@ def manifest_load_of(manifests: DataFrame, wire: DataFrame) -> tuple[DataFrame,
     return rows, failures
 
 
+def staged_json_rows(spark: SparkSession, prefix: str) -> DataFrame:
+    """Accepted records of every staged gzip file under ``prefix`` (manifests
+    and other files skipped): file relative to the prefix, guid, ts, temp."""
+    parsed = parse_files(read_staged_files(spark, prefix))
+    return parsed.where(F.col("accepted")).select("file", "guid", "ts", "temp")
+
+
 # --------------------------------------------------------------------------
 # Jobs
 

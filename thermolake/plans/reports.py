@@ -46,7 +46,12 @@ def installed_readings_rows(star: Star, reading: DataFrame, with_maker: bool = F
 def grouped_totals(star: Star, reading: DataFrame, keys: list[str], with_maker: bool = False,
                    time_keys: tuple[str, ...] = ()) -> DataFrame:
     """Per-guid totals joined onto installed sensors and added up by ``keys``."""
-    totals = per_guid_totals(reading, *time_keys)
+    return totals_by(star, per_guid_totals(reading, *time_keys), keys, with_maker)
+
+
+def totals_by(star: Star, totals: DataFrame, keys: list[str], with_maker: bool = False) -> DataFrame:
+    """Per-guid partial totals (guid, cents_sum, n, min_temp, max_temp, ...)
+    joined onto installed sensors and added up by ``keys``."""
     joined = join_readings(totals, installed_sensors(star, with_maker=with_maker))
     return joined.groupBy(*keys).agg(
         F.sum("cents_sum").alias("cents_sum"),
@@ -89,7 +94,12 @@ def sensor_msg_count_of(star: Star, reading: DataFrame) -> DataFrame:
 
 def sensor_avg_temp_of(star: Star, reading: DataFrame) -> DataFrame:
     """All-time truncated mean and count per installed active sensor and site."""
-    g = grouped_totals(star, reading, GROUP_KEYS).select(
+    return sensor_avg_temp_of_totals(star, per_guid_totals(reading))
+
+
+def sensor_avg_temp_of_totals(star: Star, totals: DataFrame) -> DataFrame:
+    """The all-time report from per-guid partial totals."""
+    g = totals_by(star, totals, GROUP_KEYS).select(
         truncated_mean("cents_sum", "msg_count").alias("avg_temp"),
         F.col("msg_count").cast("bigint").alias("msg_count"),
         *GROUP_KEYS,

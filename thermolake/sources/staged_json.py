@@ -3,14 +3,29 @@
 Staged files sit in hour folders under a prefix, with manifests under
 ``<prefix>/staged/manifests/``. Each gzip file is read whole (gzip cannot be
 split) and its records are split and typed by ``operators.records``.
+
+Spark's text reader ignores ``wholetext`` for compressed files and splits
+them into lines, which would cut records that span lines. Files are
+therefore read with the binary-file source (one row per file) and
+decompressed by a small Arrow-batched helper.
 """
 
 from __future__ import annotations
 
+import gzip
 import re
+import sys
+import zlib
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+# The decompression helper is shipped to executors by value, so workers need
+# pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Bucket URL prefix that manifest entries carry in front of the staged path.
 STAGE_URL_PREFIX = "s3x://telemetry-bucket/"
@@ -31,17 +46,37 @@ def _relative(path_col: Column, prefix: str) -> Column:
     return F.regexp_replace(bare, "^" + re.escape(_bare(prefix) + "/"), "")
 
 
+def _gunzip_one(data: bytes | None) -> str | None:
+    """Decompressed text of one gzip file; None when it is not gzip data."""
+    if data is None:
+        return None
+    try:
+        return gzip.decompress(data).decode("utf-8", errors="replace")
+    except (OSError, EOFError, zlib.error):
+        return None
+
+
+def _gunzip(data: pd.Series) -> pd.Series:
+    return data.map(_gunzip_one)
+
+
+gunzip_text = F.pandas_udf(_gunzip, StringType())
+
+
+def _gzip_reader(reader):
+    return reader.format("binaryFile").option("pathGlobFilter", "*.gz").option("recursiveFileLookup", True)
+
+
+def _as_text(raw: DataFrame, prefix: str) -> DataFrame:
+    return raw.select(_relative(F.col("path"), prefix).alias("file"), gunzip_text(F.col("content")).alias("content"))
+
+
 def read_staged_files(spark: SparkSession, prefix: str) -> DataFrame:
     """Every ``.gz`` file under ``prefix`` (manifests skipped), one row per
     file: file (path relative to prefix) and content (decompressed text)."""
-    raw = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.gz")
-        .text(prefix)
-    )
-    files = raw.select(_relative(F.col("_metadata.file_path"), prefix).alias("file"), F.col("value").alias("content"))
-    return files.where(~F.col("file").contains(f"/{MANIFEST_DIR}/"))
+    raw = _gzip_reader(spark.read).load(prefix).select("path", "content")
+    raw = raw.where(~_relative(F.col("path"), prefix).contains(f"/{MANIFEST_DIR}/"))
+    return _as_text(raw, prefix)
 
 
 def read_listed_files(spark: SparkSession, prefix: str, paths: list[str]) -> DataFrame:
@@ -49,8 +84,7 @@ def read_listed_files(spark: SparkSession, prefix: str, paths: list[str]) -> Dat
     if not paths:
         return spark.createDataFrame([], "file string, content string")
     full = [f"{prefix.rstrip('/')}/{p}" for p in paths]
-    raw = spark.read.option("wholetext", True).text(full)
-    return raw.select(_relative(F.col("_metadata.file_path"), prefix).alias("file"), F.col("value").alias("content"))
+    return _as_text(spark.read.format("binaryFile").load(full).select("path", "content"), prefix)
 
 
 def manifest_entries(manifests: DataFrame) -> DataFrame:
@@ -79,12 +113,10 @@ def read_manifests(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_staged_files(spark: SparkSession, prefix: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Staged gzip files under ``prefix`` as a stream of whole files."""
-    reader = spark.readStream.option("wholetext", True).option("pathGlobFilter", "*.gz").option(
-        "recursiveFileLookup", True
-    )
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = _gzip_reader(spark.readStream.schema(schema))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.text(prefix)
-    return raw.select(
-        _relative(F.col("_metadata.file_path"), prefix).alias("file"), F.col("value").alias("content")
-    ).where(~F.col("file").contains(f"/{MANIFEST_DIR}/"))
+    raw = reader.load(prefix).select("path", "content")
+    raw = raw.where(~_relative(F.col("path"), prefix).contains(f"/{MANIFEST_DIR}/"))
+    return _as_text(raw, prefix)
