@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, duck_over
 from thermolake.plans import reports
 from thermolake.plans.ingest import staged_json_rows
+from thermolake.sources.staged_json import read_staged_files
 from thermolake.streaming import reports as streams
+from thermolake.streaming import staging as staging_streams
 from thermolake.streaming.ingest import delivery_log, stream_ingest
 
 STAR = ("sensor_device", "sensor_site", "service_event", "maker", "sensor_link")
@@ -124,3 +126,36 @@ def test_staged_json_rows_skip_manifests(spark):
         out.write('{"guid": "t", "ts": 1, "temp": 1}')
     rows = sorted(tuple(r) for r in staged_json_rows(spark, prefix).collect())
     assert [r[:3] for r in rows] == [("staged/2026/01/01/00/a.gz", "g-1", 100), ("staged/2026/01/01/00/a.gz", "g-2", 101)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_record_staging_stream_stages_each_record_once(spark, scale):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    target = tempfile.mkdtemp(prefix="wire-in-")
+    work = tempfile.mkdtemp(prefix="staging-work-")
+    wire = spark.read.parquet(f"{source}/wire_record.parquet")
+    # Copies of a record land in different input files, so a later batch
+    # brings records already staged.
+    for k in range(3):
+        wire.where(F.abs(F.hash("file", "received")) % 3 == k).write.mode("append").parquet(
+            f"{target}/wire_record.parquet"
+        )
+    wire.limit(50).write.mode("append").parquet(f"{target}/wire_record.parquet")
+    first = sorted(os.listdir(f"{target}/wire_record.parquet"))
+    assert first
+    stage = staging_streams.stream_record_staging_restart
+    stage(spark, target, work=work, max_files_per_trigger=2)
+    _drop_last_commit(f"{work}/checkpoint")
+    result = stage(spark, target, work=work, max_files_per_trigger=2)
+
+    distinct = wire.select("file", "pos", "body").dropDuplicates(["file", "pos"])
+    assert result.count() == distinct.count()
+    assert result.where(~F.col("staged")).count() == 0
+    assert result.join(distinct, ["file", "pos"], "left_anti").count() == 0
+
+    # Round trip: the staged gzip files hold exactly the bodies' bytes.
+    files = read_staged_files(spark, work)
+    written = files.agg(F.sum(F.octet_length("content"))).first()[0]
+    assert written == distinct.agg(F.sum(F.octet_length("body"))).first()[0]
+    manifests = spark.read.json(f"{work}/staged/manifests/*")
+    assert manifests.count() == files.count()

@@ -87,6 +87,39 @@ def read_listed_files(spark: SparkSession, prefix: str, paths: list[str]) -> Dat
     return _as_text(spark.read.format("binaryFile").load(full).select("path", "content"), prefix)
 
 
+def write_gzip_files(files: DataFrame, root: str, ledger: str) -> DataFrame:
+    """Write each (path, content) row as one gzip file at ``root``/<path>
+    holding exactly the UTF-8 bytes of content, and record (path, bytes) of
+    every written file in the Parquet table ``ledger``, which is returned.
+
+    Spark's text writer ends every row with a line separator, so it cannot
+    write a file whose content is bodies joined with no delimiter; each task
+    writes its own rows through Arrow's file systems instead. Paths are
+    chosen by the caller and deterministic, so a retried or speculative task
+    overwrites the same files with the same bytes.
+    """
+    base_uri = root.rstrip("/")
+
+    def write(batches):
+        import pyarrow.fs as pafs
+
+        fs, base = pafs.FileSystem.from_uri(base_uri)
+        for pdf in batches:
+            sizes = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                target = f"{base}/{path}"
+                fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                data = gzip.compress(content.encode("utf-8"))
+                with fs.open_output_stream(target, compression=None) as out:
+                    out.write(data)
+                sizes.append(len(data))
+            yield pd.DataFrame({"path": pdf["path"], "bytes": pd.Series(sizes, dtype="int64")})
+
+    written = files.select("path", "content").mapInPandas(write, "path string, bytes bigint")
+    written.write.mode("overwrite").parquet(ledger)
+    return files.sparkSession.read.parquet(ledger)
+
+
 def manifest_entries(manifests: DataFrame) -> DataFrame:
     """One row per (manifest, listed path): path is the staged file named by
     the entry's url without the bucket prefix; a path listed twice in one
