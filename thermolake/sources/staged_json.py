@@ -4,10 +4,10 @@ Staged files sit in hour folders under a prefix, with manifests under
 ``<prefix>/staged/manifests/``. Each gzip file is read whole (gzip cannot be
 split) and its records are split and typed by ``operators.records``.
 
-Spark's text reader ignores ``wholetext`` for compressed files and splits
-them into lines, which would cut records that span lines. Files are
-therefore read with the binary-file source (one row per file) and
-decompressed by a small Arrow-batched helper.
+Files are read with the binary-file source (one row per file) and
+decompressed by a small Arrow-batched helper, so that a file that is not
+gzip data becomes a load error of that one file instead of failing the
+whole read.
 """
 
 from __future__ import annotations
