@@ -13,12 +13,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for any wall-clock conversion, adaptive
-# execution for runtime coalescing and skew-join splitting.
+# execution for runtime coalescing and skew-join splitting, and the RocksDB
+# state store, which keeps streaming state (one row per key, no watermark)
+# on local disk instead of in executor memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
