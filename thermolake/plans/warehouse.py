@@ -260,3 +260,14 @@ WITH c AS (
          count(*) FROM sensor_link)
 SELECT table_name, CASE WHEN n - ok > 0 THEN 0 ELSE ok END AS loaded_rows, n - ok AS rejected_rows FROM c
 """
+
+VIEW_REGISTRATION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS view_name, (SELECT count(*) FROM ({sql}) AS v) AS row_count"
+    for name, sql in (
+        ("sensor_msg_detail", reports.SENSOR_MSG_DETAIL_SQL),
+        ("sensor_msg_count", reports.SENSOR_MSG_COUNT_SQL),
+        ("sensor_avg_temp", reports.SENSOR_AVG_TEMP_SQL),
+        ("sensor_avg_temp_current", reports.SENSOR_AVG_TEMP_CURRENT_SQL),
+        ("message_latency", reports.MESSAGE_LATENCY_SQL),
+    )
+)
