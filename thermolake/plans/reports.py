@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermolake.functions import epoch_day, epoch_seconds, epoch_to_timestamp, truncated_mean
+from thermolake.functions import epoch_day, epoch_hour, epoch_seconds, epoch_to_timestamp, truncated_mean
 from thermolake.functions.time import recent_cutoff
 from thermolake.operators.joins import broadcast_if_small
 from thermolake.operators.star import Star, installed_sensors, join_readings, load_star, per_guid_totals
@@ -178,6 +178,19 @@ def site_daily_temperature_of(star: Star, reading: DataFrame) -> DataFrame:
     ).orderBy("site_id", "day")
 
 
+def sensor_hourly_trend_of(star: Star, reading: DataFrame) -> DataFrame:
+    """Per installed active sensor, site and UTC hour of measurement: reading
+    count, truncated mean, minimum and maximum temperature; the time series
+    behind the all-time report. Readings are reduced per (guid, hour) before
+    the star join, as in the other grouped reports."""
+    hourly = reading.withColumn("hour", epoch_hour("ts"))
+    g = grouped_totals(star, hourly, [*GROUP_KEYS, "hour"], time_keys=("hour",))
+    return g.select(
+        *GROUP_KEYS, "hour", F.col("msg_count").cast("bigint").alias("msg_count"),
+        truncated_mean("cents_sum", "msg_count").alias("avg_temp"), "min_temp", "max_temp",
+    )
+
+
 # --------------------------------------------------------------------------
 # Jobs over a folder of stored tables
 
@@ -235,6 +248,10 @@ def site_daily_temperature(spark: SparkSession, folder: str) -> DataFrame:
     return site_daily_temperature_of(*_inputs(spark, folder))
 
 
+def sensor_hourly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return sensor_hourly_trend_of(*_inputs(spark, folder))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what each report returns, over the
 # stored tables registered as views under their own names.
@@ -333,3 +350,11 @@ SELECT s.id AS site_id, CAST(make_timestamp(r.ts * 1000000) AS DATE) AS day, s.d
 {_INSTALLED_JOIN}
 GROUP BY s.id, day, s.description
 """
+
+SENSOR_HOURLY_TREND_SQL = f"""
+SELECT d.guid, s.lat, s.long, s.description AS location,
+       make_timestamp(CAST(floor(r.ts / 3600) AS BIGINT) * 3600 * 1000000) AS hour,
+       count(*) AS msg_count, {_TRUNC_AVG} AS avg_temp, min(r.temp) AS min_temp, max(r.temp) AS max_temp
+{_INSTALLED_JOIN}
+GROUP BY d.guid, s.lat, s.long, s.description, floor(r.ts / 3600)
+"""
