@@ -159,3 +159,19 @@ def test_record_staging_stream_stages_each_record_once(spark, scale):
     assert written == distinct.agg(F.sum(F.octet_length("body"))).first()[0]
     manifests = spark.read.json(f"{work}/staged/manifests/*")
     assert manifests.count() == files.count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_load_error_stream_survives_restart(spark, scale):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    target = tempfile.mkdtemp(prefix="errors-in-")
+    work = tempfile.mkdtemp(prefix="errors-work-")
+    errors = spark.read.parquet(f"{source}/load_error.parquet")
+    first, second = errors.randomSplit([0.5, 0.5], seed=7)
+    first.write.parquet(f"{target}/load_error.parquet")
+    streams.stream_load_errors_by_reason(spark, target, work=work, max_files_per_trigger=1)
+    second.write.mode("append").parquet(f"{target}/load_error.parquet")
+    streams.stream_load_errors_by_reason(spark, target, work=work, max_files_per_trigger=1)
+    _drop_last_commit(f"{work}/checkpoint")
+    result = streams.stream_load_errors_by_reason(spark, target, work=work, max_files_per_trigger=1)
+    assert_same_rows(result, duck_over(source), streams.STREAM_LOAD_ERRORS_BY_REASON_SQL)
