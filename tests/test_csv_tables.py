@@ -50,3 +50,10 @@ def test_links_get_fresh_unique_ids(spark):
     assert len(rows) == 100
     assert len({r.id for r in rows}) == 100
     assert sorted(r.history_id for r in rows) == sorted(list(range(50)) * 2)
+
+
+def test_quoted_null_mark_is_text(spark):
+    text = "id,guid,mac,sku,upc,active,notes\n" + '5,g-5,00:15,SKU-5,123456789016,1,"\\N"\n' \
+        + '6,g-6,00:16,SKU-6,123456789017,1,"a,""\\N"",b"\n'
+    rows = load_csv_table(spark, _folder({"a.csv": text}), SENSOR_DEVICE).orderBy("id").collect()
+    assert [r.notes for r in rows] == ["\\N", 'a,"\\N",b']

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 
 import pandas as pd
@@ -35,6 +36,13 @@ from thermolake.tables import TableSpec
 NULL_MARK = r"\N"
 BOM = "\ufeff"
 
+# A whole field written as "\N" (quoted) is the two-character text, not a
+# null. Inside quoted text every quote is doubled, so a lone quote pair
+# around \N between delimiters can only be such a field; it is swapped for a
+# private-use character before parsing and swapped back after.
+_QUOTED_NULL_MARK = re.compile(r'(?<![^,\n])"\\N"(?=,|\r?\n|$)')
+_LITERAL_MARK = "\ue000"
+
 # The parsing step is shipped to executors by value, so workers need pandas
 # but not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,12 +56,14 @@ def _parse_files(columns: list[str]):
             out: list[list[str | None]] = []
             for content in pdf["value"]:
                 text = content[1:] if content.startswith(BOM) else content
+                text = _QUOTED_NULL_MARK.sub(_LITERAL_MARK, text)
                 rows = csv.reader(io.StringIO(text, newline=""))
                 next(rows, None)
                 for row in rows:
                     if not row:
                         continue
-                    values = [None if v == NULL_MARK else v for v in row[:width]]
+                    values = [None if v == NULL_MARK else NULL_MARK if v == _LITERAL_MARK else v
+                              for v in row[:width]]
                     out.append(values + [None] * (width - len(values)))
             yield pd.DataFrame(out, columns=columns, dtype=object)
 
