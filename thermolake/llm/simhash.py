@@ -156,9 +156,9 @@ def close_links(prints: DataFrame, most: int = MAX_DISTANCE, part: int = PART_FI
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most: int = MAX_DISTANCE) -> DataFrame:
-    """doc_id, text_key (a hash of the text), fingerprint and component_id for
-    every row: the smallest doc_id that links of at most ``most`` differing
-    bits reach. Null and empty texts share fingerprint zero, which links like
+    """doc_id, text_key (a hash of the text), fingerprint, root (the same for
+    all fingerprints of a component) and component_id for every row: the
+    smallest doc_id that links of at most ``most`` differing bits reach. Null and empty texts share fingerprint zero, which links like
     any other. Rows without doc_id take part and never name a component; one
     made of them alone has a null id."""
     prints = written(fingerprints(docs, shingle_words), "fingerprints")
@@ -167,17 +167,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most: i
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     rooted = written(rooted, "rooted-fingerprints")
     ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(rooted.join(ids, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "text_key", "fingerprint", "component_id"
+    return prints.join(rooted.join(ids, "root").select("fingerprint", "root", "component_id"), "fingerprint").select(
+        "doc_id", "text_key", "fingerprint", "root", "component_id"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most: int = MAX_DISTANCE) -> DataFrame:
     """The rows of ``docs`` that stay, with their columns as they are: of each
-    component one row, of those with its smallest doc_id."""
-    kept = near_duplicates(docs, shingle_words, most).where("doc_id <=> component_id")
-    kept = kept.groupBy("component_id", F.when(F.isnull("component_id"), F.col("fingerprint")).alias("alone"))
-    kept = kept.agg(F.min("text_key").alias("text_key")).select(F.col("component_id").alias("id"), "text_key").distinct()
+    component one row, from those with its smallest doc_id."""
+    first = near_duplicates(docs, shingle_words, most).where("doc_id <=> component_id")
+    kept = first.groupBy("root", F.col("component_id").alias("id")).agg(F.min("text_key").alias("text_key"))
+    kept = written(kept.select("id", "text_key").distinct(), "kept-documents")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_key"))
     same = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("text_key"))
     return rows.join(kept, same, "left_semi").dropDuplicates(["own_id", "own_key"]).select("row.*")

@@ -130,6 +130,14 @@ class SpanHashes:
         return mixed(sums + (ends - starts).astype(np.uint64) * np.uint64(0x2545F4914F6CDD1D))
 
 
+    def without(self, starts: np.ndarray, ends: np.ndarray, left_out: np.ndarray) -> np.ndarray:
+        """What ``of`` gives for the spans if the value at ``left_out`` were not
+        there."""
+        sums = (self._sums[left_out] - self._sums[starts]) * self._inverse[starts]
+        sums += (self._sums[ends] - self._sums[left_out + 1]) * self._inverse[starts + 1]
+        return mixed(sums + (ends - starts - 1).astype(np.uint64) * np.uint64(0x2545F4914F6CDD1D))
+
+
 _BYTE_KEYS = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
