@@ -7,8 +7,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-from thermolake.sources.csv_tables import load_csv_table
-from thermolake.tables import SENSOR_DEVICE, SENSOR_LINK
+from pyspark.sql import functions as F
+
+from thermolake.sources.csv_tables import csv_load_errors, load_csv_table
+from thermolake.tables import MAKER, SENSOR_DEVICE, SENSOR_LINK
 
 # Made-up device rows for the test; the header names differ from the table's
 # on purpose, since binding is by position.
@@ -57,3 +59,12 @@ def test_quoted_null_mark_is_text(spark):
         + '6,g-6,00:16,SKU-6,123456789017,1,"a,""\\N"",b"\n'
     rows = load_csv_table(spark, _folder({"a.csv": text}), SENSOR_DEVICE).orderBy("id").collect()
     assert [r.notes for r in rows] == ["\\N", 'a,"\\N",b']
+
+
+def test_rows_with_wrong_number_of_fields_become_load_errors(spark):
+    # Made-up makers: one name holds an unquoted comma, one row is short, one note is very long.
+    text = "id,name,website,notes\n" + "1,Acme, Inc,site,note\n" + "2,Short\n" + f"3,Good,site,{'n' * 200_000}\n"
+    folder = _folder({"a.csv": text})
+    assert [(r.id, r.name, len(r.notes)) for r in load_csv_table(spark, folder, MAKER).collect()] == [(3, "Good", 200_000)]
+    errors = csv_load_errors(spark, folder, MAKER, F.lit("2026-01-01").cast("timestamp_ntz")).orderBy("pos").collect()
+    assert [(r.pos, r.record) for r in errors] == [(0, "1,Acme, Inc,site,note"), (1, "2,Short")]

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_over
+from comparison import assert_same_rows, duck_over
 from thermolake.plans import reports
 from thermolake.plans.ingest import staged_json_rows
 from thermolake.sources.staged_json import read_staged_files

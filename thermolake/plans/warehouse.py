@@ -176,20 +176,34 @@ def write_clustered_readings(spark: SparkSession, folder: str, key: str = "ts",
 
 
 def upsert_readings(spark: SparkSession, table_path: str, updates: DataFrame) -> DataFrame:
-    """Merge readings keyed by (guid, ts): a key already present takes the id,
-    temp and created of the update with the largest id; new keys are
-    inserted. Written as an anti-join plus union into a new version of the
-    table (Parquet has no MERGE); applying the same updates again changes
-    nothing. Returns the merged table."""
-    latest = _latest_per_key(updates)
-    existing = _read_or_empty(spark, table_path, updates)
-    kept = existing.join(latest.select("guid", "ts"), ["guid", "ts"], "left_anti")
-    merged = _latest_per_key(kept.unionByName(latest))
-    version = f"{table_path}/v={uuid.uuid4().hex}"
-    merged.write.parquet(version)
+    """Merge readings keyed by (guid, ts). Of all rows of a key, stored and
+    new, the one with the largest id stays, so applying updates again, or late,
+    changes nothing. Each merge writes the next numbered version of the table
+    (Parquet has no MERGE) and reads the newest one that was completed. Returns
+    the merged table."""
+    complete, newest = _versions(spark, table_path)
+    rows = updates.select("id", "guid", "ts", "temp", "created")
+    if complete is not None:
+        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(f"{table_path}/v={complete:09d}"))
+    version = f"{table_path}/v={newest + 1:09d}"
+    _latest_per_key(rows).write.parquet(version)
     return spark.read.parquet(version)
 
 
+def _versions(spark: SparkSession, table_path: str) -> tuple[int | None, int]:
+    """The newest completed version of a table, or None, and the newest one
+    that was begun, or 0."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path}/v=*")
+    fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    begun, complete = [0], []
+    for found in fs.globStatus(pattern) or []:
+        number = int(found.getPath().getName()[2:])
+        begun.append(number)
+        if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(found.getPath(), "_SUCCESS")):
+            complete.append(number)
+    return max(complete, default=None), max(begun)
+
+
 def _latest_per_key(df: DataFrame) -> DataFrame:
     """The row with the largest id per (guid, ts), by aggregation (no window,
     so a busy guid spreads over its many ts values)."""
@@ -199,16 +213,6 @@ def _latest_per_key(df: DataFrame) -> DataFrame:
                     F.col("b.created").alias("created"))
 
 
-def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    from thermolake.plans.ingest import read_or_none
-
-    versions = read_or_none(spark, path)
-    if versions is None:
-        return spark.createDataFrame([], like.select("id", "guid", "ts", "temp", "created").schema)
-    last = versions.agg(F.max("v")).first()[0]
-    return versions.where(F.col("v") == F.lit(last)).drop("v")
-
-
 def reading_upsert_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Apply the stored readings as upserts twice; the second run is a no-op."""
     target = target or new_work_folder(spark, "upsert")

@@ -13,7 +13,8 @@ reads both as null), so each file is read whole and parsed by Python's csv
 module inside ``mapInPandas``: one task per file, Arrow batches out, and
 the typing afterwards in Spark expressions. A value that does not fit its
 column type becomes null and is caught by the load's not-null checks instead
-of failing the job. Seed files are dimension exports, sized for one task
+of failing the job. A row with more or fewer fields than the table has columns
+cannot be bound; it is kept out of the table and listed as a load error. Seed files are dimension exports, sized for one task
 each; a larger table is simply more files.
 """
 
@@ -48,33 +49,47 @@ _LITERAL_MARK = "\ue000"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+# Where a row came from, and its text if its fields do not fit the columns.
+_SOURCE = ("_file", "_pos", "_misfit")
+WRONG_FIELD_COUNT = "Number of fields differs from number of columns"
+
+
 def _parse_files(columns: list[str]):
     width = len(columns)
 
     def parse(batches):
+        # Long notes are a matter for the load's length checks.
+        csv.field_size_limit(sys.maxsize)
         for pdf in batches:
             out: list[list[str | None]] = []
-            for content in pdf["value"]:
+            for file, content in zip(pdf["file"], pdf["value"]):
                 text = content[1:] if content.startswith(BOM) else content
                 text = _QUOTED_NULL_MARK.sub(_LITERAL_MARK, text)
                 rows = csv.reader(io.StringIO(text, newline=""))
                 next(rows, None)
-                for row in rows:
-                    if not row:
+                for pos, row in enumerate(filter(None, rows)):
+                    if len(row) != width:
+                        line = io.StringIO()
+                        csv.writer(line, lineterminator="").writerow(row)
+                        text = line.getvalue().replace(_LITERAL_MARK, NULL_MARK)
+                        out.append([None] * width + [file, pos, text])
                         continue
-                    values = [None if v == NULL_MARK else NULL_MARK if v == _LITERAL_MARK else v
-                              for v in row[:width]]
-                    out.append(values + [None] * (width - len(values)))
-            yield pd.DataFrame(out, columns=columns, dtype=object)
+                    values = [None if v == NULL_MARK else NULL_MARK if v == _LITERAL_MARK else v for v in row]
+                    out.append(values + [file, pos, None])
+            yield pd.DataFrame(out, columns=[*columns, *_SOURCE], dtype=object)
 
     return parse
 
 
 def read_positional_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Every CSV file under ``path`` with its header line skipped and its
-    fields bound by position to ``columns``, as text."""
+    fields bound by position to ``columns``, as text. The further columns
+    _file, _pos and _misfit tell the source of a row, and its text if it has
+    the wrong number of fields."""
     files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    files = files.select(F.col("_metadata.file_path").alias("file"), "value")
     schema = StructType([StructField(c, StringType()) for c in columns])
+    schema = schema.add("_file", "string").add("_pos", "long").add("_misfit", "string")
     return files.mapInPandas(_parse_files(columns), schema)
 
 
@@ -86,11 +101,28 @@ def _typed(text: F.Column, type_name: str) -> F.Column:
     return text.try_cast(type_name)
 
 
+def _file_columns(spec: TableSpec) -> list[str]:
+    return [c.name for c in spec.columns if c.name not in spec.generated]
+
+
+def csv_load_errors(spark: SparkSession, path: str, spec: TableSpec, starttime: F.Column) -> DataFrame:
+    """The rows under ``path`` that have the wrong number of fields for
+    ``spec``, in the load-error layout."""
+    misfits = read_positional_csv(spark, path, _file_columns(spec)).where("_misfit IS NOT NULL")
+    none = F.lit(None).cast("string").alias("raw_value")
+    problem = F.struct(F.lit("").alias("column_name"), none, F.lit(WRONG_FIELD_COUNT).alias("reason"))
+    return misfits.select(
+        starttime.alias("starttime"), F.lit(spec.name).alias("table_name"), F.col("_file").alias("file"),
+        F.col("_pos").alias("pos"), F.col("_misfit").alias("record"), F.array(problem).alias("problems"),
+    )
+
+
 def load_csv_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """One seed table from its CSV folder, typed to ``spec``. Generated
-    columns are not in the files; they get fresh unique ids."""
-    file_columns = [c.name for c in spec.columns if c.name not in spec.generated]
-    text = read_positional_csv(spark, path, file_columns)
+    columns are not in the files; they get fresh unique ids. Rows with the
+    wrong number of fields are left to ``csv_load_errors``."""
+    file_columns = _file_columns(spec)
+    text = read_positional_csv(spark, path, file_columns).where("_misfit IS NULL")
     typed = text.select(*[_typed(F.col(c.name), c.type).alias(c.name)
                           for c in spec.columns if c.name in file_columns])
     for name in spec.generated:

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from thermolake.streaming.sources import MAX_FILE_AGE
+
 # The decompression helper is shipped to executors by value, so workers need
 # pandas but not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -147,7 +149,7 @@ def read_manifests(spark: SparkSession, path: str) -> DataFrame:
 def stream_staged_files(spark: SparkSession, prefix: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Staged gzip files under ``prefix`` as a stream of whole files."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = _gzip_reader(spark.readStream.schema(schema))
+    reader = _gzip_reader(spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.load(prefix).select("path", "content")
