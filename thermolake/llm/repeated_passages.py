@@ -22,22 +22,23 @@ windows are counted by their hashes instead, which spreads them evenly.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolake.llm.suffix_array import common_prefixes, suffix_array
 from thermolake.llm.tables import stored_table, written
-from thermolake.llm.textbytes import SpanHashes, flat, in_slices
+from thermolake.llm.textbytes import SpanHashes, flat, in_slices, running, spans
 
 LENGTH = 200
 ANCHOR_BYTES = 50
 # More different regions than this at one anchor are compared by hashes.
 SHARD_REGIONS = 500
+SHARD_BYTES = 1 << 20
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -81,3 +82,184 @@ def _region_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ],
                 names=["doc_id", "text_key", "start", "length", "anchor", "region"],
             )
+
+
+def _cut_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the listed regions of each text."""
+    for batch in batches:
+        for piece in in_slices(batch, "text", most=1 << 20):
+            data, offsets = flat(piece.column(0))
+            listed = piece.column(1)
+            owner = np.repeat(np.arange(len(listed)), listed.value_lengths().to_numpy(zero_copy_only=False))
+            anchor, region, start, length = listed.flatten().flatten()
+            start = offsets[owner] + start.to_numpy()
+            whole = data.tobytes()
+            cut = [whole[a:b] for a, b in zip(start.tolist(), (start + length.to_numpy()).tolist())]
+            yield pa.RecordBatch.from_arrays([anchor, region, pa.array(cut, pa.binary())], names=["anchor", "region", "bytes"])
+
+
+def _runs(rows: pa.Table, window: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+    """The byte runs, per region, that the marked windows cover back to back."""
+    first, last = spans(window, offsets)
+    owner = np.searchsorted(offsets, first, side="right") - 1
+    begin = offsets[owner]
+    return pa.RecordBatch.from_arrays(
+        [
+            *(rows.column(k).take(pa.array(owner)).combine_chunks() for k in (0, 1)),
+            pa.array((first - begin).astype(np.int32)),
+            pa.array((last - 1 - begin + LENGTH).astype(np.int32)),
+        ],
+        names=["anchor", "region", "from", "to"],
+    )
+
+
+def _compare_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Builds a suffix array over all regions of some anchors at a time and
+    marks windows that share their whole length with a neighbour in it. Rows
+    come sorted by anchor."""
+
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        data, offsets = flat(rows.column(2))
+        owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        # A 0 ends each region; no window holds one.
+        text = np.zeros(len(data) + len(offsets) - 1, np.int64)
+        place = np.arange(len(data)) + owner
+        text[place] = data.astype(np.int64) + 1
+        order = suffix_array(text)
+        far = common_prefixes(text, order) >= LENGTH
+        twice = far.copy()
+        twice[order[:-1]] |= far[order[1:]]
+        return _runs(rows, twice[place] & (np.arange(len(data)) + LENGTH <= offsets[owner + 1]), offsets)
+
+    waiting: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.column(2).nbytes
+        if size < SHARD_BYTES:
+            continue
+        rows = pa.Table.from_batches(waiting)
+        anchors = rows.column(0).to_numpy()
+        cut = int(np.flatnonzero(anchors != anchors[-1])[-1]) + 1 if anchors[0] != anchors[-1] else 0
+        if cut:
+            yield from _in_shards(rows.slice(0, cut), compare)
+        waiting = rows.slice(cut).to_batches()
+        size = sum(part.column(2).nbytes for part in waiting)
+    if waiting:
+        yield from _in_shards(pa.Table.from_batches(waiting), compare)
+
+
+def _in_shards(rows: pa.Table, compare: Callable[[pa.Table], pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole anchors, about ``SHARD_BYTES`` at a time."""
+    anchors = rows.column(0).to_numpy()
+    begins = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]]) if len(anchors) else np.zeros(0, np.int64)
+    sizes = np.r_[0, np.cumsum(np.diff(flat(rows.column(2))[1]))]
+    shard = sizes[begins] // SHARD_BYTES
+    cuts = [*begins[np.flatnonzero(np.diff(shard, prepend=-1))].tolist(), len(anchors)]
+    for start, stop in zip(cuts, cuts[1:]):
+        yield compare(rows.slice(start, stop - start))
+
+
+def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in in_slices(batch, "bytes", most=1 << 18):
+            data, offsets = flat(piece.column(2))
+            owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+            at = np.flatnonzero(np.arange(len(data)) + LENGTH <= offsets[owner + 1])
+            of = pa.array(owner[at])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    piece.column(0).take(of),
+                    piece.column(1).take(of),
+                    pa.array((at - offsets[owner[at]]).astype(np.int32)),
+                    pa.array(SpanHashes(data).of(at, at + LENGTH).view(np.int64)),
+                ],
+                names=["anchor", "region", "from", "window"],
+            )
+
+
+def _repeated_parts(texts: DataFrame, regions: DataFrame) -> DataFrame:
+    """``anchor``, ``region``, ``from`` and ``to``: the bytes of each region
+    that lie in a repeated window."""
+    where = F.struct("doc_id", "text_key", "start", "length")
+    distinct = regions.groupBy("anchor", "region").agg(F.count("*").alias("n"), F.min(where).alias("at"))
+    distinct = written(distinct, "passage-regions")
+    whole = distinct.where("n > 1").select("anchor", "region", F.lit(0).alias("from"), F.col("at.length").alias("to"))
+
+    variants = distinct.groupBy("anchor").agg(F.count("*").alias("variants"), F.min("n").alias("least"))
+    # Where every region of an anchor occurs twice, nothing is left to compare.
+    mixed = distinct.join(variants.where("variants > 1 AND least = 1"), "anchor")
+    listed = mixed.groupBy(F.col("at.doc_id").alias("id"), F.col("at.text_key").alias("key")).agg(
+        F.collect_list(F.struct("anchor", "region", "at.start", "at.length")).alias("listed")
+    )
+    one_each = texts.join(listed, _same_text()).dropDuplicates(["doc_id", "text_key"]).select("text", "listed")
+    cut = one_each.mapInArrow(_cut_regions, "anchor long, region long, bytes binary")
+    cut = written(cut.join(variants.select("anchor", "variants"), "anchor").select("anchor", "region", "bytes", "variants"), "passage-texts")
+
+    few = cut.where(F.col("variants") <= SHARD_REGIONS).select("anchor", "region", "bytes")
+    shards = few.repartition("anchor").sortWithinPartitions("anchor")
+    compared = shards.mapInArrow(_compare_regions, "anchor long, region long, from int, to int")
+
+    many = cut.where(F.col("variants") > SHARD_REGIONS).select("anchor", "region", "bytes")
+    windows = written(many.mapInArrow(_window_hashes, "anchor long, region long, from int, window long"), "passage-windows")
+    twice = windows.groupBy("window").count().where("count > 1").select("window")
+    counted = windows.join(twice, "window", "left_semi").select("anchor", "region", "from", (F.col("from") + LENGTH).alias("to"))
+
+    once = distinct.where("n = 1").select("anchor", "region")
+    parts = compared.unionByName(counted).join(once, ["anchor", "region"], "left_semi")
+    return written(whole.unionByName(parts), "repeated-parts")
+
+
+def _same_text() -> Column:
+    return F.col("doc_id").eqNullSafe(F.col("id")) & F.col("text_key").eqNullSafe(F.col("key"))
+
+
+def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in in_slices(batch, "text"):
+            data, offsets = flat(piece.column(1))
+            listed = piece.column(2)
+            sizes = pc.fill_null(listed.value_lengths(), 0).to_numpy(zero_copy_only=False)
+            owner = np.repeat(np.arange(len(listed)), sizes)
+            begin, end = (part.to_numpy() + offsets[owner] for part in listed.flatten().flatten())
+            edges = np.bincount(begin, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1)
+            gone = np.cumsum(edges[: len(data)]) > 0
+            first, _ = spans(gone, offsets)
+            kept = running(~gone)[offsets]
+            left = pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), len(listed), [None, pa.py_buffer(kept), pa.py_buffer(data[~gone])]
+            )
+            n_bytes = np.diff(offsets)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    piece.column(0),
+                    pa.array(n_bytes),
+                    pa.array(n_bytes - np.diff(kept)),
+                    pa.array(np.diff(np.searchsorted(first, offsets))),
+                    left.cast(pa.binary()),
+                ],
+                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+            )
+
+
+def cut_repeated_passages(docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs``: doc_id, n_bytes, n_removed, n_spans (runs
+    removed) and ``kept``, the bytes that are left. These need not be valid
+    UTF-8, as a passage may begin inside a character. A null text counts as
+    empty; rows that repeat a text of 200 bytes or more lose all of it, with
+    equal ids or not. Columns other than doc_id and text are not read."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+    regions = texts.mapInArrow(_region_rows, "doc_id long, text_key long, start long, length int, anchor long, region long")
+    regions = written(regions, "passages")
+    parts = regions.join(_repeated_parts(texts, regions), ["anchor", "region"])
+    found = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
+    covered = parts.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.collect_list(found).alias("spans"))
+    marked = texts.join(written(covered, "covered-spans"), _same_text(), "left").select("doc_id", "text", "spans")
+    return marked.mapInArrow(_without_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What every stored document loses to repeated passages, with a digest of
+    the bytes that are left."""
+    found = cut_repeated_passages(stored_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
