@@ -11,8 +11,13 @@ from __future__ import annotations
 import numpy as np
 
 
-def _common(text: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many symbols the suffixes at ``a`` and ``b`` have in common."""
+# With more suffixes than this per symbol, a bucket is worth a vectorised step.
+BUCKET_SIZE = 500
+
+
+def _common(text: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray | None = None) -> np.ndarray:
+    """How many symbols the suffixes at ``a`` and ``b`` have in common, counted
+    up to ``most`` for each pair."""
     length = np.zeros(len(a), np.int64)
     open_pairs = np.flatnonzero(a != b)
     at = 0
@@ -23,9 +28,40 @@ def _common(text: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         open_pairs = open_pairs[text[x] == text[y]]
         at += 1
         length[open_pairs] = at
+        if most is not None:
+            open_pairs = open_pairs[most[open_pairs] > at]
     return length
 
 
+def _fill_buckets(text: np.ndarray, kind: np.ndarray, order: np.ndarray, bounds: np.ndarray, from_end: bool = False) -> None:
+    """One pass over ``order``, a bucket of equal first symbols at a time: the
+    suffix that starts a place before each one found, if it is of the ``kind``,
+    takes the next slot of its bucket. The pass from the end is the same one
+    over the reversed order."""
+    symbols = len(bounds) - 1
+    if from_end:
+        order, bounds = order[::-1], len(text) - bounds[::-1]
+    free = bounds[:-1].copy()
+
+    def spread(found: np.ndarray) -> None:
+        before = found[found > 0] - 1
+        before = before[kind[before]]
+        bucket = text[before]
+        if from_end:
+            bucket = symbols - 1 - bucket
+        by_bucket = np.argsort(bucket.astype(np.uint16), kind="stable")
+        bucket = bucket[by_bucket]
+        order[free[bucket] + np.arange(len(bucket)) - np.searchsorted(bucket, bucket)] = before[by_bucket]
+        free[:] += np.bincount(bucket, minlength=symbols)
+
+    for k in range(symbols):
+        at = bounds[k]
+        while at < free[k]:
+            at, start = free[k], at
+            spread(order[start:at])
+        spread(order[at : bounds[k + 1]])
+
+
 def _induced(text: np.ndarray, small: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """All suffixes, sorted as far as the order of ``seeds``, the small
     suffixes that follow a large one, tells."""
@@ -36,6 +72,10 @@ def _induced(text: np.ndarray, small: np.ndarray, seeds: np.ndarray) -> np.ndarr
     # Place 0 stands for an empty slot: no suffix comes before it.
     slots = np.zeros(len(text), np.int64)
     slots[bounds[symbols + 1] - from_end] = seeds[by_symbol]
+    if len(text) > BUCKET_SIZE * len(bounds):
+        _fill_buckets(text, ~small, slots, bounds)
+        _fill_buckets(text, small, slots, bounds, from_end=True)
+        return slots
     order, symbol = slots.tolist(), text.tolist()
 
     large = (~small).tolist()
@@ -74,7 +114,7 @@ def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
     before, after = order[:-1], order[1:]
     alike = np.flatnonzero(size[before] == size[after])
     same = np.zeros(len(before), bool)
-    same[alike] = _common(text, before[alike], after[alike]) >= size[before[alike]]
+    same[alike] = _common(text, before[alike], after[alike], size[before[alike]]) == size[before[alike]]
     names = np.zeros(len(text), np.int64)
     names[order] = np.r_[0, np.cumsum(~same)]
     if same.any():
