@@ -29,6 +29,9 @@ MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
 MIN_CONTENT_SHARE = 0.5
 LABELLED_DOCS = 2000
+LABELLED_CHAINS = 10_000
+CHAIN_LINES = 32
+FEATURES = 12
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -181,7 +184,7 @@ def _measure(column: pa.Array) -> _Measured:
         words < 4,
         np.minimum(1, size / words / 20),
         (stutters[first_word + words] - stutters[first_word]) / words,
-    ], axis=1).astype(np.float64) if len(words) else np.zeros((0, 12))
+    ], axis=1).astype(np.float64) if len(words) else np.zeros((0, FEATURES))
     count = lambda owners: np.bincount(owners, minlength=texts).astype(np.int64)
     return _Measured(
         {
@@ -211,23 +214,49 @@ def judge(column: pa.Array, field: LineField | None) -> dict[str, np.ndarray]:
     return out
 
 
-def train_line_field(docs: DataFrame, labels: DataFrame, labelled_docs: int = LABELLED_DOCS) -> LineField | None:
-    """A field from at most ``labelled_docs`` labelled documents, chosen by a
-    hash of their id. Texts that the plain rules reject are left out, as the
-    field never decides on them. None if the rest does not hold both good and
-    bad documents; then the plain rules decide alone."""
-    some = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The features of the lines of labelled texts, a row per chain of at most
+    ``CHAIN_LINES`` neighbouring lines. Texts that the plain rules reject are
+    left out, as the field never decides on them."""
+    for batch in batches:
+        for piece in in_slices(batch, "text"):
+            passed = pa.array(~judge(piece.column(0), None)["base_failed"])
+            piece = piece.filter(passed)
+            measured = _measure(piece.column(0))
+            place = np.arange(len(measured.owner)) - np.searchsorted(measured.owner, measured.owner)
+            begins = np.flatnonzero(place % CHAIN_LINES == 0)
+            ends = np.r_[begins[1:], len(place)].astype(np.int64)
+            values = measured.features.astype("<f4")
+            owner = pa.array(measured.owner[begins])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    piece.column(1).take(owner),
+                    pa.array(place[begins]),
+                    piece.column(2).take(owner),
+                    pa.array([values[i:j].tobytes() for i, j in zip(begins.tolist(), ends.tolist())], pa.binary()),
+                ],
+                names=["doc_id", "line", "quality", "features"],
+            )
+
+
+def train_line_field(
+    docs: DataFrame, labels: DataFrame, labelled_docs: int = LABELLED_DOCS, chains: int = LABELLED_CHAINS
+) -> LineField | None:
+    """A field from at most ``labelled_docs`` labelled documents and ``chains``
+    runs of their lines, both chosen by hash. Tasks measure the texts; only the
+    features of the lines reach the driver. None if they do not show both good
+    and bad documents; then the plain rules decide alone."""
+    some = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").cast("long").alias("quality"))
     some = some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_docs)
-    found = docs.select("doc_id", "text").join(some, "doc_id").select("text", "quality").collect()
-    texts = pa.array([row.text for row in found], pa.string())
-    passed = ~judge(texts, None)["base_failed"]
-    measured = _measure(texts.filter(pa.array(passed)))
-    content = (np.array([row.quality for row in found], np.int64)[passed] > 0)[measured.owner]
-    if content.all() or not content.any():
+    texts = docs.select("doc_id", "text").join(some, "doc_id").select("text", F.col("doc_id").cast("long"), "quality")
+    rows = texts.mapInArrow(_chain_rows, "doc_id long, line long, quality long, features binary")
+    found = rows.orderBy(F.xxhash64("doc_id", "line"), "doc_id", "line", "features").limit(chains).collect()
+    if len({row.quality > 0 for row in found}) < 2:
         return None
-    # Long texts count as several chains, so that training needs few steps.
-    place = np.arange(len(measured.owner)) - np.searchsorted(measured.owner, measured.owner)
-    return fit(measured.features, measured.owner * (1 << 32) + place // 32, content)
+    features = [np.frombuffer(row.features, "<f4").reshape(-1, FEATURES) for row in found]
+    sizes = [len(lines) for lines in features]
+    content = np.repeat([row.quality > 0 for row in found], sizes)
+    return fit(np.concatenate(features).astype(np.float64), np.repeat(np.arange(len(found)), sizes), content)
 
 
 def quality_report(docs: DataFrame, field: LineField | None) -> DataFrame:
