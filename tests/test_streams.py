@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from comparison import assert_same_rows, duck_over
 from thermolake.plans import reports
 from thermolake.plans.ingest import staged_json_rows
-from thermolake.sources.staged_json import read_staged_files
+from thermolake.sources.staged_json import read_manifests, read_staged_files
 from thermolake.streaming import reports as streams
 from thermolake.streaming import staging as staging_streams
 from thermolake.streaming.ingest import delivery_log, stream_ingest
@@ -157,7 +157,7 @@ def test_record_staging_stream_stages_each_record_once(spark, scale):
     files = read_staged_files(spark, work)
     written = files.agg(F.sum(F.octet_length("content"))).first()[0]
     assert written == distinct.agg(F.sum(F.octet_length("body"))).first()[0]
-    manifests = spark.read.json(f"{work}/staged/manifests/*")
+    manifests = read_manifests(spark, f"{work}/staged/manifests")
     assert manifests.count() == files.count()
 
 

@@ -1,41 +1,21 @@
-"""Join helpers with an explicit, measured broadcast decision.
-
-Spark's automatic broadcast relies on size estimates that can be far off after
-filters and joins. A side is broadcast here only after measuring it: one
-aggregate pass counts its rows and the bytes of its text columns, and the side
-is hinted only when the measured size is under the limit. Otherwise the join
-is left to a shuffle, where adaptive execution splits skewed partitions.
-"""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
-
-# Hash-relation overhead per row and per field, in bytes; a conservative
-# allowance on top of the measured text payload.
-_ROW_OVERHEAD = 32
-_FIELD_BYTES = 8
-
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+SALTS = 16
 
-def measured_bytes(df: DataFrame) -> tuple[int, int]:
-    """Rows of ``df`` and an upper estimate of its in-memory size in bytes."""
-    text = [f.name for f in df.schema.fields if isinstance(f.dataType, (StringType, BinaryType))]
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    if text:
-        total = sum((F.coalesce(F.octet_length(F.col(c)), F.lit(0)) for c in text), F.lit(0))
-        aggs.append(F.sum(total.cast("bigint")).alias("text_bytes"))
-    row = df.agg(*aggs).first()
-    rows = int(row["rows"])
-    text_bytes = int(row["text_bytes"] or 0) if text else 0
-    width = _ROW_OVERHEAD + _FIELD_BYTES * len(df.columns)
-    return rows, rows * width + text_bytes
 
+def salted_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, salts: int = SALTS) -> DataFrame:
+    """Inner join of ``rows`` with ``per_key`` (few rows per key) on ``key``.
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """``df`` with a broadcast hint if its measured size is under ``max_bytes``."""
-    _, size = measured_bytes(df)
-    return F.broadcast(df) if size <= max_bytes else df
+    Each row of ``per_key`` is repeated ``salts`` times, and the rows of one
+    key are spread over the copies by ``spread_by``, so a busy key is joined in
+    several tasks. Spark cannot split such a key by itself where ``per_key`` is
+    an aggregate or where the result is grouped by the key again.
+    """
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+    return spread.join(copies, [key, "_salt"]).drop("_salt")

@@ -15,7 +15,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from thermolake.functions.time import ntz_literal
 from thermolake.operators.defaults import apply_defaults
@@ -27,8 +26,8 @@ from thermolake.operators.records import (
     split_records,
     typed_bodies,
 )
-from thermolake.session import new_work_folder
-from thermolake.sources.staged_json import manifest_entries, read_staged_files
+from thermolake.session import new_work_folder, path_exists
+from thermolake.sources.staged_json import manifest_entries, read_manifests, read_paths, read_staged_files
 from thermolake.tables import READING, SENSOR_DEVICE, read_table
 
 MANIFEST_MISSING = "Mandatory file in manifest not found"
@@ -40,10 +39,7 @@ def load_time() -> datetime:
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 # --------------------------------------------------------------------------
@@ -134,35 +130,49 @@ def ingest_wire_records(spark: SparkSession, wire: DataFrame, warehouse: str,
     return append_readings(spark, warehouse, parse_files(contents), loaded_at or load_time())
 
 
+def _loadable(manifests: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Given the existing ``files`` (column staged): the (manifest, file) pairs
+    to load, and a load error for each manifest that lacks a mandatory file."""
+    e = manifest_entries(manifests).join(files, F.col("path") == F.col("staged"), "left")
+    missing = F.collect_set(F.when(F.col("mandatory") & F.col("staged").isNull(), F.col("path")))
+    status = e.groupBy("manifest").agg(F.array_sort(missing).alias("missing"))
+    complete = status.where(F.size("missing") == 0).select("manifest")
+    pairs = e.join(complete, "manifest").where(F.col("staged").isNotNull()).select("manifest", F.col("path").alias("file"))
+    problems = F.transform(
+        "missing",
+        lambda p: F.struct(F.lit("").alias("column_name"), p.alias("raw_value"), F.lit(MANIFEST_MISSING).alias("reason")),
+    )
+    failures = status.where(F.size("missing") > 0).select(F.col("manifest").alias("file"), problems.alias("problems"))
+    return pairs, failures
+
+
+def _rows_of(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    accepted = parse_files(contents).where(F.col("accepted")).select("file", "guid", "ts", "temp")
+    return pairs.join(accepted, "file").select("manifest", "file", "guid", "ts", "temp")
+
+
 def manifest_load_of(manifests: DataFrame, wire: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows loaded per manifest, and one load error per failed manifest.
 
     Only files listed by manifests whose mandatory files all exist are
     parsed; each such file is parsed once, however many manifests list it.
     """
-    files = wire.select(F.col("file").alias("staged")).distinct()
-    e = manifest_entries(manifests).join(files, F.col("path") == F.col("staged"), "left")
-    status = e.groupBy("manifest").agg(
-        F.max(F.col("mandatory") & F.col("staged").isNull()).alias("failed"),
-        F.array_sort(F.collect_set(F.when(F.col("mandatory") & F.col("staged").isNull(), F.col("path")))).alias(
-            "missing"
-        ),
-    )
-    ok = e.join(status.where(~F.col("failed")), "manifest").where(F.col("staged").isNotNull())
-    listed = ok.select(F.col("path").alias("file")).distinct()
-    contents = file_contents(wire.join(listed, "file", "left_semi")).select("file", "content")
-    accepted = parse_files(contents).where(F.col("accepted")).select("file", "ordinal", "guid", "ts", "temp")
-    rows = ok.select("manifest", F.col("path").alias("file")).join(accepted, "file").select(
-        "manifest", "file", "guid", "ts", "temp"
-    )
-    problems = F.transform(
-        "missing",
-        lambda p: F.struct(F.lit("").alias("column_name"), p.alias("raw_value"), F.lit(MANIFEST_MISSING).alias("reason")),
-    )
-    failures = status.where(F.col("failed")).select(
-        F.col("manifest").alias("file"), problems.alias("problems")
-    )
-    return rows, failures
+    pairs, failures = _loadable(manifests, wire.select(F.col("file").alias("staged")).distinct())
+    listed = wire.join(pairs.select("file").distinct(), "file", "left_semi")
+    return _rows_of(pairs, file_contents(listed).select("file", "content")), failures
+
+
+def load_manifest_files(spark: SparkSession, root: str, manifest_folder: str = "staged/manifests") -> tuple[DataFrame, DataFrame]:
+    """The same from real files: reads the manifest files under ``root`` and,
+    of the staged files, only those that they list. A listed file that is not
+    gzip data gives no rows."""
+    manifests = read_manifests(spark, f"{root.rstrip('/')}/{manifest_folder}")
+    path = new_work_folder(spark, "listed-files")
+    read_paths(manifest_entries(manifests).select("path").distinct(), root).write.parquet(path)
+    found = spark.read.parquet(path).where("found")
+    pairs, failures = _loadable(manifests, found.select(F.col("file").alias("staged")))
+    readable = found.where(F.col("content").isNotNull()).select("file", "content")
+    return _rows_of(pairs, readable.join(pairs.select("file").distinct(), "file", "left_semi")), failures
 
 
 def staged_json_rows(spark: SparkSession, prefix: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from thermolake.functions import epoch_day, epoch_hour, epoch_seconds, epoch_to_timestamp
 from thermolake.functions.time import boundary_diff
-from thermolake.operators.joins import broadcast_if_small
+from thermolake.operators.joins import salted_join
 from thermolake.operators.sequence import ordered_with_previous
 from thermolake.tables import read_table
 
@@ -47,7 +47,7 @@ def temperature_outliers_of(reading: DataFrame, z: float = 3.0) -> DataFrame:
         F.avg(F.col("temp").cast("double")).alias("device_mean"),
         F.stddev_pop(F.col("temp").cast("double")).alias("device_stddev"),
     ).where(F.col("device_stddev") > 0)
-    joined = reading.join(broadcast_if_small(stats), "guid")
+    joined = salted_join(reading, stats, "guid", spread_by="id")
     score = (F.col("temp").cast("double") - F.col("device_mean")) / F.col("device_stddev")
     return joined.select(
         "id", "guid", "ts", "temp", "device_mean", "device_stddev", score.alias("score")

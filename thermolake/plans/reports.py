@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from thermolake.functions import epoch_day, epoch_hour, epoch_seconds, epoch_to_timestamp, truncated_mean
 from thermolake.functions.time import recent_cutoff
-from thermolake.operators.joins import broadcast_if_small
 from thermolake.operators.star import Star, installed_sensors, join_readings, load_star, per_guid_totals
 from thermolake.plans.common import default_as_of
 from thermolake.tables import read_table
@@ -38,7 +37,7 @@ def recent(reading: DataFrame, as_of: datetime, minutes: int = 30) -> DataFrame:
 
 def installed_readings_rows(star: Star, reading: DataFrame, with_maker: bool = False) -> DataFrame:
     """Every reading of an installed active sensor, one row per match."""
-    sensors = broadcast_if_small(installed_sensors(star, with_maker=with_maker))
+    sensors = installed_sensors(star, with_maker=with_maker)
     r = reading.select(F.col("id").alias("reading_id"), "guid", "ts", "temp", "created")
     return join_readings(r, sensors)
 

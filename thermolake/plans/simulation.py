@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermolake.operators.joins import broadcast_if_small
+from thermolake.operators.joins import salted_join
 from thermolake.operators.simulate import expand_readings, noiseless, wave_step
 from thermolake.tables import read_table
 
@@ -25,7 +25,7 @@ def simulated_vs_observed_of(devices: DataFrame, reading: DataFrame, start: int
         F.first("amplitude").alias("amplitude"),
         F.first("start_offset").alias("start_offset"),
     ).where(F.col("listed") == 1).drop("listed")
-    j = reading.select("guid", "ts", "temp").join(broadcast_if_small(once), "guid")
+    j = salted_join(reading.select("guid", "ts", "temp"), once, "guid", spread_by="ts")
     i = wave_step(F.col("ts"), start, F.col("start_offset"), steps, every)
     dev = F.abs(F.col("temp").cast("double") - noiseless(i, F.col("amplitude"), steps))
     return j.groupBy("guid").agg(F.count(F.lit(1)).alias("readings"), F.avg(dev).alias("mad"))

@@ -62,3 +62,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system Spark can reach."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)

@@ -89,29 +89,24 @@ def read_listed_files(spark: SparkSession, prefix: str, paths: list[str]) -> Dat
     return _as_text(spark.read.format("binaryFile").load(full).select("path", "content"), prefix)
 
 
-def write_gzip_files(files: DataFrame, root: str, ledger: str) -> DataFrame:
-    """Write each (path, content) row as one gzip file at ``root``/<path>
-    holding exactly the UTF-8 bytes of content, and record (path, bytes) of
-    every written file in the Parquet table ``ledger``, which is returned.
+def _file_system(root: str):
+    """Arrow's file system for ``root`` and the path within it. Hadoop's names
+    for S3 are mapped to Arrow's; other schemes that Arrow lacks raise."""
+    from pyarrow.fs import FileSystem
 
-    Spark's text writer ends every row with a line separator, so it cannot
-    write a file whose content is bodies joined with no delimiter; each task
-    writes its own rows through Arrow's file systems instead. Paths are
-    chosen by the caller and deterministic, so a retried or speculative task
-    overwrites the same files with the same bytes.
-    """
-    base_uri = root.rstrip("/")
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root.rstrip("/")))
 
-    def write(batches):
-        import pyarrow.fs as pafs
 
-        fs, base = pafs.FileSystem.from_uri(base_uri)
+def _write_files(files: DataFrame, root: str, ledger: str, compress: bool) -> DataFrame:
+    def write(batches):
+        fs, base = _file_system(root)
         for pdf in batches:
             sizes = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 target = f"{base}/{path}"
                 fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                data = gzip.compress(content.encode("utf-8"))
+                data = content.encode("utf-8")
+                data = gzip.compress(data) if compress else data
                 with fs.open_output_stream(target, compression=None) as out:
                     out.write(data)
                 sizes.append(len(data))
@@ -122,6 +117,53 @@ def write_gzip_files(files: DataFrame, root: str, ledger: str) -> DataFrame:
     return files.sparkSession.read.parquet(ledger)
 
 
+def write_gzip_files(files: DataFrame, root: str, ledger: str) -> DataFrame:
+    """Write each (path, content) row as one gzip file at ``root``/<path>
+    holding exactly the UTF-8 bytes of content, and record (path, bytes) of
+    every written file in the Parquet table ``ledger``, which is returned.
+
+    Spark's text writer ends every row with a line separator, so it cannot
+    write a file whose content is bodies joined with no delimiter; each task
+    writes its own rows through Arrow's file systems instead. Paths are
+    chosen by the caller and deterministic, so a retried or speculative task
+    overwrites the same files with the same bytes.
+    """
+    return _write_files(files, root, ledger, compress=True)
+
+
+def write_manifests(manifests: DataFrame, root: str, ledger: str) -> DataFrame:
+    """Write each row (manifest, entries) as one JSON file at
+    ``root``/<manifest>; ``ledger`` records them as for gzip files."""
+    files = manifests.select(F.col("manifest").alias("path"), F.to_json(F.struct("entries")).alias("content"))
+    return _write_files(files, root, ledger, compress=False)
+
+
+def read_paths(paths: DataFrame, root: str) -> DataFrame:
+    """Exactly the gzip files that ``paths`` (column path, relative to
+    ``root``) names: file, found, and content (null if the file is missing or
+    is not gzip data). Tasks open the files, so no list reaches the driver."""
+
+    def read(batches):
+        fs, base = _file_system(root)
+        for pdf in batches:
+            for path in pdf["path"]:
+                try:
+                    with fs.open_input_stream(f"{base}/{path}", compression=None) as file:
+                        data = file.read()
+                except FileNotFoundError:
+                    data = None
+                content = pd.Series([_gunzip_one(data)], dtype=object)
+                yield pd.DataFrame({"file": [path], "found": [data is not None], "content": content})
+
+    return paths.select("path").mapInPandas(read, "file string, found boolean, content string")
+
+
+def batch_id_of(file: Column) -> Column:
+    """The delivery batch of a staged file, from its path below the staging
+    root, so that staging and loading log it under the same number."""
+    return F.xxhash64(file).bitwiseAND(F.lit(2**63 - 1))
+
+
 def manifest_entries(manifests: DataFrame) -> DataFrame:
     """One row per (manifest, listed path): path is the staged file named by
     the entry's url without the bucket prefix; a path listed twice in one
@@ -136,9 +178,9 @@ def manifest_entries(manifests: DataFrame) -> DataFrame:
 
 
 def read_manifests(spark: SparkSession, path: str) -> DataFrame:
-    """Manifest files written as JSON: one object with ``entries`` per file."""
+    """All manifest files under ``path``: one JSON object with ``entries`` each."""
     schema = "entries array<struct<url:string,mandatory:boolean>>"
-    raw = spark.read.schema(schema).option("multiLine", True).json(path)
+    raw = spark.read.schema(schema).option("multiLine", True).option("recursiveFileLookup", True).json(path)
     return raw.select(
         F.col("_metadata.file_path").alias("manifest"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written"),

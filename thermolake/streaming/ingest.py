@@ -8,19 +8,20 @@ leftover text to the load-error log, and one delivery-log row per file.
 
 Every output of a batch goes to a ``batch=<id>`` folder written in overwrite
 mode, so a batch that is replayed after a stop replaces its own output. Ids
-come from a ledger with one row per batch (its first and last id): a batch
-numbers its rows after the largest id of the batches before it, which a
-replay computes the same way, so ids stay unique across runs. A file that is
-not readable gzip data is logged as failed with a load error while the rest
-of its batch loads; a batch that fails as a whole is logged to the delivery
-log as failed and the stream goes on.
+come from a ledger with one row per batch, written before the rows it numbers,
+so no later batch can give an id again. A file that is not readable gzip data
+is logged as failed with a load error while the rest of its batch loads.
+
+A batch that fails as a whole leaves no rows: it is emptied, logged as failed,
+and its files wait for the next run, which loads them first. If even that
+cannot be written, the stream stops and its next start replays the batch.
 """
 
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,61 +29,66 @@ from thermolake.functions.time import ntz_literal
 from thermolake.operators.identity import assign_identity
 from thermolake.operators.records import load_errors_of, parse_files
 from thermolake.plans.ingest import load_time
-from thermolake.sources.staged_json import stream_staged_files
+from thermolake.session import path_exists
+from thermolake.sources.staged_json import batch_id_of, read_listed_files, stream_staged_files
 from thermolake.streaming.sinks import run_to_end
-from thermolake.tables import DELIVERY_ENTRY_DDL
+from thermolake.tables import DELIVERY_ENTRY_DDL, LOADING
 
 LOG = logging.getLogger(__name__)
-STAGE = "load"
 UNREADABLE = "File is not readable gzip data"
 
+READING_ROWS = "id bigint, guid string, ts bigint, temp decimal(5,2), created timestamp_ntz, file string"
+LEDGER = "first_id bigint, last_id bigint"
+WAITING = "file string"
+
 
 def _batch_folder(warehouse: str, table: str, batch_id: int) -> str:
     return f"{warehouse}/{table}/batch={batch_id}"
 
 
-def id_base(spark: SparkSession, warehouse: str, batch_id: int, base: int = 0) -> int:
-    """The largest id given out by the batches before ``batch_id`` (or
-    ``base`` when there are none)."""
-    try:
-        ledger = spark.read.parquet(f"{warehouse}/_ids")
-    except AnalysisException:
-        return base
-    last = ledger.where(F.col("batch") < F.lit(batch_id)).agg(F.max("last_id").alias("m")).first()["m"]
-    return max(base, int(last)) if last is not None else base
+def _write(rows: DataFrame, warehouse: str, table: str, batch_id: int) -> DataFrame:
+    """Replace the part of ``table`` that belongs to the batch, and read it back."""
+    path = _batch_folder(warehouse, table, batch_id)
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _table(spark: SparkSession, warehouse: str, table: str, columns: str) -> DataFrame:
+    """All batches of a table so far, with the number of each row's batch."""
+    columns += ", batch bigint"
+    if not path_exists(spark, f"{warehouse}/{table}"):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(f"{warehouse}/{table}")
+
 
+def id_base(spark: SparkSession, warehouse: str, before: int | None = None, base: int = 0) -> int:
+    """The largest id given out so far, or ``base`` if there is none; with
+    ``before``, by the batches before that one."""
+    ledger = _table(spark, warehouse, "_ids", LEDGER)
+    if before is not None:
+        ledger = ledger.where(F.col("batch") < before)
+    last = ledger.agg(F.max("last_id").alias("last")).first()["last"]
+    return base if last is None else max(base, int(last))
 
-def load_batch(spark: SparkSession, files: DataFrame, batch_id: int, warehouse: str, base: int = 0) -> None:
-    """Load one micro-batch of staged files (file, content) into ``warehouse``."""
+
+def load_batch(spark: SparkSession, files: DataFrame, batch_id: int, warehouse: str, start: int) -> None:
+    """Load one batch of staged files (file, content) into ``warehouse``, with
+    ids after ``start``. The reading rows come last, when all else is there."""
     loaded_at = load_time()
-    contents_path = _batch_folder(warehouse, "_contents", batch_id)
-    files.select("file", "content").write.mode("overwrite").parquet(contents_path)
-    contents = spark.read.parquet(contents_path)
-    parsed_path = _batch_folder(warehouse, "_parsed", batch_id)
-    parse_files(contents.where(F.col("content").isNotNull())).write.mode("overwrite").parquet(parsed_path)
-    parsed = spark.read.parquet(parsed_path)
+    contents = _write(files.select("file", "content"), warehouse, "_contents", batch_id)
+    parsed = _write(parse_files(contents.where(F.col("content").isNotNull())), warehouse, "_parsed", batch_id)
     unreadable = contents.where(F.col("content").isNull()).select("file")
 
-    start = id_base(spark, warehouse, batch_id, base)
     accepted = parsed.where(F.col("accepted")).select("file", "guid", "ts", "temp")
-    rows = assign_identity(accepted, start).select(
-        "id", "guid", "ts", "temp", ntz_literal(loaded_at).alias("created"), "file"
-    )
-    rows.write.mode("overwrite").parquet(_batch_folder(warehouse, "reading", batch_id))
+    _write(spark.createDataFrame([(start, start + accepted.count())], LEDGER), warehouse, "_ids", batch_id)
     unreadable_errors = unreadable.select(
         ntz_literal(loaded_at).alias("starttime"), F.lit("reading").alias("table_name"), "file",
         F.lit(0).cast("bigint").alias("pos"), F.lit(None).cast("string").alias("record"),
         F.array(F.struct(F.lit("").alias("column_name"), F.lit(None).cast("string").alias("raw_value"),
                          F.lit(UNREADABLE).alias("reason"))).alias("problems"),
     )
-    load_errors_of(parsed, ntz_literal(loaded_at)).unionByName(unreadable_errors).write.mode("overwrite").parquet(
-        _batch_folder(warehouse, "load_error", batch_id)
-    )
-
-    written = spark.read.parquet(_batch_folder(warehouse, "reading", batch_id))
-    last = written.agg(F.max("id").alias("m")).first()["m"]
-    spark.createDataFrame([(start, int(last) if last is not None else start)], "first_id bigint, last_id bigint") \
-        .write.mode("overwrite").parquet(_batch_folder(warehouse, "_ids", batch_id))
+    errors = load_errors_of(parsed, ntz_literal(loaded_at)).unionByName(unreadable_errors)
+    _write(errors, warehouse, "load_error", batch_id)
 
     per_file = parsed.groupBy("file").agg(
         F.count_if(F.col("accepted")).alias("records"),
@@ -90,31 +96,47 @@ def load_batch(spark: SparkSession, files: DataFrame, batch_id: int, warehouse:
     ).withColumn("status", F.lit("ok"))
     failed = unreadable.select("file", F.lit(0).alias("records"), F.lit(0).alias("rejected"),
                                F.lit("failed").alias("status"))
-    per_file.unionByName(failed).select(
-        ntz_literal(loaded_at).alias("logged_at"), F.lit(STAGE).alias("stage"),
-        F.lit(batch_id).cast("bigint").alias("batch_id"), "file",
+    _write(_log_rows(per_file.unionByName(failed), loaded_at), warehouse, "delivery_log", batch_id)
+
+    rows = assign_identity(accepted, start).select(
+        "id", "guid", "ts", "temp", ntz_literal(loaded_at).alias("created"), "file"
+    )
+    _write(rows, warehouse, "reading", batch_id)
+    if path_exists(spark, _batch_folder(warehouse, "_waiting", batch_id)):
+        _write(spark.createDataFrame([], WAITING), warehouse, "_waiting", batch_id)
+
+
+def _log_rows(files: DataFrame, logged_at: datetime) -> DataFrame:
+    """Delivery-log rows of the loading stage for (file, records, rejected, status)."""
+    return files.select(
+        ntz_literal(logged_at).alias("logged_at"), F.lit(LOADING).alias("stage"),
+        batch_id_of(F.col("file")).alias("batch_id"), "file",
         F.col("records").cast("bigint").alias("records"), F.col("rejected").cast("bigint").alias("rejected"),
         "status",
-    ).write.mode("overwrite").parquet(_batch_folder(warehouse, "delivery_log", batch_id))
+    )
 
 
-def log_failed_batch(spark: SparkSession, files: DataFrame, batch_id: int, warehouse: str,
-                     error: Exception) -> None:
-    """Record a batch that could not be loaded, one row per file when the
-    file names can still be listed."""
+def set_aside(spark: SparkSession, files: DataFrame, batch_id: int, warehouse: str, error: Exception) -> None:
+    """Record a batch that could not be loaded: its files wait for the next
+    run, none of its rows show, and the log names each file as failed."""
     LOG.error("loading batch %s failed: %s", batch_id, error)
-    now = load_time()
-    try:
-        names = files.select("file").distinct()
-        names.count()
-    except Exception:
-        names = spark.createDataFrame([(f"batch {batch_id}",)], "file string")
-    names.select(
-        ntz_literal(now).alias("logged_at"), F.lit(STAGE).alias("stage"),
-        F.lit(batch_id).cast("bigint").alias("batch_id"), "file",
-        F.lit(0).cast("bigint").alias("records"), F.lit(0).cast("bigint").alias("rejected"),
-        F.lit("failed").alias("status"),
-    ).write.mode("overwrite").parquet(_batch_folder(warehouse, "delivery_log", batch_id))
+    names = _write(files.select("file").distinct(), warehouse, "_waiting", batch_id)
+    _write(spark.createDataFrame([], READING_ROWS), warehouse, "reading", batch_id)
+    outcome = names.select("file", F.lit(0).alias("records"), F.lit(0).alias("rejected"), F.lit("failed").alias("status"))
+    _write(_log_rows(outcome, load_time()), warehouse, "delivery_log", batch_id)
+
+
+def load_waiting(spark: SparkSession, prefix: str, warehouse: str, base: int = 0) -> None:
+    """Load the files of batches that failed before, each under its old batch
+    number and with new ids. A batch that fails again keeps waiting."""
+    waiting = _table(spark, warehouse, "_waiting", WAITING)
+    for row in waiting.select("batch").distinct().orderBy("batch").collect():
+        names = [r["file"] for r in waiting.where(F.col("batch") == row["batch"]).select("file").collect()]
+        try:
+            files = read_listed_files(spark, prefix, names)
+            load_batch(spark, files, row["batch"], warehouse, id_base(spark, warehouse, base=base))
+        except Exception as error:
+            set_aside(spark, spark.createDataFrame([(n,) for n in names], WAITING), row["batch"], warehouse, error)
 
 
 def stream_ingest(spark: SparkSession, prefix: str, warehouse: str, checkpoint: str,
@@ -122,16 +144,17 @@ def stream_ingest(spark: SparkSession, prefix: str, warehouse: str, checkpoint:
     """Load every staged gzip file under ``prefix`` not loaded yet, then stop.
 
     Calling it again with the same ``checkpoint`` loads only the files that
-    arrived since. Returns the reading table as loaded so far: file, guid,
-    ts, temp, id, loaded.
+    arrived since, and those whose batch failed. Returns the reading table as
+    loaded so far: file, guid, ts, temp, id, loaded.
     """
     warehouse = warehouse.rstrip("/")
+    load_waiting(spark, prefix, warehouse, base)
 
     def load(files: DataFrame, batch_id: int) -> None:
         try:
-            load_batch(spark, files, batch_id, warehouse, base)
+            load_batch(spark, files, batch_id, warehouse, id_base(spark, warehouse, batch_id, base))
         except Exception as error:
-            log_failed_batch(spark, files, batch_id, warehouse, error)
+            set_aside(spark, files, batch_id, warehouse, error)
 
     stream = stream_staged_files(spark, prefix, max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(load), checkpoint)
@@ -140,20 +163,10 @@ def stream_ingest(spark: SparkSession, prefix: str, warehouse: str, checkpoint:
 
 def loaded_readings(spark: SparkSession, warehouse: str) -> DataFrame:
     """The reading rows appended so far by the stream."""
-    try:
-        rows = spark.read.parquet(f"{warehouse}/reading")
-    except AnalysisException:
-        return spark.createDataFrame(
-            [], "file string, guid string, ts bigint, temp decimal(5,2), id bigint, loaded timestamp_ntz"
-        )
+    rows = _table(spark, warehouse, "reading", READING_ROWS)
     return rows.select("file", "guid", "ts", "temp", "id", F.col("created").alias("loaded"))
 
 
 def delivery_log(spark: SparkSession, warehouse: str) -> DataFrame:
     """The delivery-log rows the stream wrote, one per file and batch."""
-    try:
-        return spark.read.parquet(f"{warehouse}/delivery_log").select(*[
-            c.split()[0] for c in DELIVERY_ENTRY_DDL.split(", ")
-        ])
-    except AnalysisException:
-        return spark.createDataFrame([], DELIVERY_ENTRY_DDL)
+    return _table(spark, warehouse, "delivery_log", DELIVERY_ENTRY_DDL).drop("batch")

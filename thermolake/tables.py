@@ -124,6 +124,9 @@ LOAD_ERROR_DDL = (
     "record string, problems array<struct<column_name:string,raw_value:string,reason:string>>"
 )
 
+# The stages a delivery-log row can stand for.
+STAGING, LOADING = "staging", "loading"
+
 DELIVERY_ENTRY_DDL = (
     "logged_at timestamp_ntz, stage string, batch_id bigint, file string, "
     "records bigint, rejected bigint, status string"
