@@ -2,7 +2,7 @@ import random
 
 from rows import ODD_TEXTS, documents, words
 
-from thermolake.llm.line_dedup import EDIT_WORDS, MIN_WORDS, dedup_lines, with_lines_deduplicated
+from thermolake.llm.line_dedup import EDIT_WORDS, dedup_lines, with_lines_deduplicated
 
 
 def one_edit(a, b):
@@ -21,10 +21,8 @@ def plain_dedup(texts):
         for line in (text or "").split("\n"):
             found = line.split()
             near = len(found) >= EDIT_WORDS
-            copy = len(found) >= MIN_WORDS and any(
-                found == other or near and len(other) >= EDIT_WORDS and one_edit(found, other) for other in earlier
-            )
-            if len(found) >= MIN_WORDS:
+            copy = any(found == other or near and len(other) >= EDIT_WORDS and one_edit(found, other) for other in earlier)
+            if found:
                 earlier.append(found)
             if not copy:
                 left.append(line)
@@ -52,6 +50,15 @@ def test_agrees_with_comparing_all_lines(spark):
     assert [got[k] for k in range(len(texts))] == plain_dedup(texts)
 
 
+def test_short_lines_and_lines_without_blanks_are_found_again(spark):
+    lines = ["All rights reserved.", "Home", "这一行没有空格但是已经出现过了", "บรรทัดนี้ไม่มีช่องว่าง"]
+    docs = documents(spark, ["\n".join([*lines, "", "first"]), "\n".join(["second", "", *lines, ""])])
+    assert {r.doc_id: (r.text, r.dropped) for r in dedup_lines(docs).select("row.doc_id", "text", "dropped").collect()} == {
+        0: ("\n".join([*lines, "", "first"]), 0),
+        1: ("second\n\n", 4),
+    }
+
+
 def test_odd_rows(spark):
     line = "a line that is long enough to be found again"
     docs = documents(spark, [(1, line), (1, line), (None, line + "\nshort"), (None, None)])

@@ -1,8 +1,9 @@
 """Line deduplication by deletion neighbourhoods, with the earliest line kept.
 
 A line repeats another if their words are equal, or if one word was changed,
-added or left out in a line that is long enough. Lines at such a distance
-share a variant: the line with one word deleted, or as it is. Variants are
+added or left out in a line that is long enough. Equal lines are found at any
+length, so menus, footers and lines of scripts without blanks count too; only
+lines without a word always stay. Lines at a distance of one word share a variant: the line with one word deleted, or as it is. Variants are
 hashed and grouped, and the earliest line of each group outlives the others.
 
 Deleting from every line would cost a row per word of the corpus. One edit
@@ -28,8 +29,6 @@ from pyspark.sql.types import StringType
 from thermolake.llm.tables import stored_table, written
 from thermolake.llm.textbytes import IS_SPACE, SpanHashes, flat, in_slices, lines, mixed, spans
 
-# Shorter lines are too common to mean a copy; they always stay.
-MIN_WORDS = 5
 # One edit may separate lines from this length on.
 EDIT_WORDS = 10
 
@@ -50,8 +49,8 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in in_slices(batch, "text"):
             found = _Lines(piece.column(2))
-            long_enough = np.flatnonzero(found.last - found.first >= MIN_WORDS)
-            first, last = found.first[long_enough], found.last[long_enough]
+            worded = np.flatnonzero(found.last > found.first)
+            first, last = found.first[worded], found.last[worded]
             size = last - first
             # Lines whose lengths differ by one share the half of one length.
             halves = np.stack([
@@ -63,9 +62,9 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             use = np.tile(size >= EDIT_WORDS, (4, 1)).T & np.c_[np.ones((len(size), 1), bool), size % 2 > 0, np.ones((len(size), 1), bool), size % 2 > 0]
             yield pa.RecordBatch.from_arrays(
                 [
-                    piece.column(0).take(pa.array(found.owner[long_enough])),
-                    piece.column(1).take(pa.array(found.owner[long_enough])),
-                    pa.array(found.place[long_enough]),
+                    piece.column(0).take(pa.array(found.owner[worded])),
+                    piece.column(1).take(pa.array(found.owner[worded])),
+                    pa.array(found.place[worded]),
                     pa.array(found.words.of(first, last).view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(use.sum(axis=1))], pa.int32()), pa.array(halves[use])),
                 ],
@@ -146,12 +145,13 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
         _line_rows, "doc_id long, text_key long, line long, line_key long, halves array<long>"
     )
     found = written(found.withColumn("first", _order("doc_id", "line")), "lines")
-    firsts = found.groupBy("line_key").agg(F.min("first").alias("first"))
+    firsts = found.groupBy("line_key").agg(F.min("first").alias("first"), F.count("*").alias("n"))
     where_first = found.join(firsts, ["line_key", "first"]).dropDuplicates(["line_key"])
     distinct = written(where_first, "distinct-lines")
     near = _near_copies(keyed, distinct).withColumn("near", F.lit(True))
-    verdicts = distinct.select("line_key", F.col("first").alias("earliest")).join(near, "line_key", "left")
-    late = found.join(verdicts, "line_key").where("near or first > earliest")
+    verdicts = distinct.select("line_key", F.col("first").alias("earliest"), "n").join(near, "line_key", "left").where("near or n > 1")
+    # Written, so that Spark can split the rows of a very common line in the join.
+    late = found.join(written(verdicts.drop("n"), "repeated-lines"), "line_key").where("near or first > earliest")
     dropped = late.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.collect_set("line").alias("lines"))
     left = keyed.join(written(dropped, "dropped-lines"), _same_text(), "left")
     return left.select("row", _without_lines("text", "lines").alias("text"), F.greatest(F.lit(0), F.size("lines")).alias("dropped"))
