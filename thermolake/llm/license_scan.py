@@ -3,8 +3,9 @@
 A text is read in paragraphs of 32 words that overlap by half, so that every
 short notice stands whole in one of them. Logistic regression over hashed
 words and word pairs gives each paragraph the probability of each family, of
-an unknown licence and of no licence. A family counts only if the paragraph
-also holds most of one of its notices; otherwise the licence is unknown.
+an unknown licence and of no licence. In a paragraph that may hold a licence,
+every family counts of which it holds most of a notice. If the words outside
+these notices still read like a licence, the text also has an unknown one.
 
 The model learns from notices set among words of the corpus, with words left
 out, and from a bounded number of lines of the corpus itself. A quarter of
@@ -89,6 +90,31 @@ NOTICES = {
 }
 # Notices of licences without a family; {} is any name.
 OTHER_NOTICES = ["Licensed under the {} License", "Released under the terms of the {} {} license agreement, version {}"]
+# Sentences that follow a notice and name no licence of their own. In a text
+# with a named licence they are no sign of another one.
+TERMS = [
+    "You may obtain a copy of the License at",
+    "Unless required by applicable law or agreed to in writing, software distributed under the License",
+    "is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied",
+    "See the License for the specific language governing permissions and limitations under the License",
+    "you can redistribute it and/or modify it",
+    "either version 3 of the License, or (at your option) any later version",
+    "is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY",
+    "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE",
+    "See the GNU General Public License for more details",
+    "You should have received a copy of the GNU General Public License along with this program",
+    "If a copy of the MPL was not distributed with this file, You can obtain one at",
+    "and associated documentation files, to deal in the Software without restriction",
+    "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+    "The above copyright notice and this permission notice shall be included in all copies",
+    "must retain the above copyright notice, this list of conditions and the following disclaimer",
+    "that can be found in the LICENSE file",
+    "http://www.apache.org/licenses/LICENSE-2.0",
+    "http://www.gnu.org/licenses/",
+    "http://mozilla.org/MPL/2.0/",
+    "http://creativecommons.org/licenses/by/4.0/",
+]
+SHORTEST_NOTICE = min(len(notice.split()) for notice in OTHER_NOTICES)
 
 FAMILIES = list(NOTICES)
 CLASSES = [NONE, UNKNOWN, *FAMILIES]
@@ -119,6 +145,11 @@ class _Words:
         first = self.firsts[owner] + half * (np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count))
         return first, np.minimum(first + PARAGRAPH_WORDS, self.firsts[owner + 1]), owner
 
+    def score_of(self, weights: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """``scores`` of the words at these places, with the pairs that are whole."""
+        pair = word[:-1][np.diff(word) == 1]
+        return weights[:, -1] + weights[:, self.bins[0][word]].sum(axis=1) + weights[:, BINS + self.bins[1][pair]].sum(axis=1)
+
     def scores(self, weights: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """The sum of the weights of all words and pairs from first to last.
         ``weights`` has a row for each class: words, then pairs, then a constant."""
@@ -131,8 +162,8 @@ class _Words:
         return out
 
 
-def _notice_pairs() -> list[tuple[str, set[int]]]:
-    named = [(family, notice) for family, notices in NOTICES.items() for notice in notices]
+def _notice_pairs(known: dict[str, list[str]]) -> list[tuple[str, set[int]]]:
+    named = [(family, notice) for family, notices in known.items() for notice in notices]
     found = _Words(pa.array([notice for _, notice in named]))
     parts = zip(found.firsts[:-1].tolist(), found.firsts[1:].tolist())
     return [(family, set(found.pairs[a : b - 1].tolist())) for (family, _), (a, b) in zip(named, parts)]
@@ -148,6 +179,37 @@ def _compared(found: _Words, first: int, last: int, notices: list[tuple[str, set
     return shares
 
 
+def _held_notices(found: _Words, first: int, last: int, notices: list[tuple[str, set[int]]]) -> Iterator[tuple[str, int, int]]:
+    """The family, first word and end of each notice in the paragraph. Families
+    share phrases, so the most complete notice comes first and the words that
+    matched it count for no other."""
+    free = dict(enumerate(found.pairs[first : max(first, last - 1)].tolist(), first))
+    while True:
+        left = set(free.values())
+        family, pairs = max(notices, key=lambda one: (len(one[1] & left) / len(one[1]), len(one[1])))
+        held = pairs & left
+        if len(held) / len(pairs) < MIN_NOTICE_SHARE:
+            return
+        # The shortest stretch with all the pairs that are held.
+        latest: dict[int, int] = {}
+        start, end = first, last
+        for at, pair in free.items():
+            if pair in held:
+                latest[pair] = at
+                if len(latest) == len(held) and at - min(latest.values()) < end - start:
+                    start, end = min(latest.values()), at
+        yield family, start, end + 2
+        free = {at: pair for at, pair in free.items() if pair not in held or not start <= at <= end}
+
+
+def _outside(first: int, last: int, confirmed: np.ndarray) -> np.ndarray:
+    """The paragraph's words outside confirmed notices. Between these, fewer
+    words in a row than any notice has are no licence of their own."""
+    word = first + np.flatnonzero(~confirmed[first:last])
+    runs = np.split(word, np.flatnonzero(np.diff(word) > 1) + 1)
+    return word if len(word) == last - first else np.concatenate([run if len(run) >= SHORTEST_NOTICE else run[:0] for run in runs])
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     powers = np.exp(scores - scores.max(axis=1, keepdims=True))
     return powers / powers.sum(axis=1, keepdims=True)
@@ -162,7 +224,7 @@ class LicenseModel:
 
 def _examples(lines: list[str]) -> tuple[list[str], list[int]]:
     rng = random.Random(4)
-    notices = _notice_pairs()
+    notices = _notice_pairs(NOTICES)
     found = _Words(pa.array(lines, pa.string()))
     texts, labels = [], []
     for k, line in enumerate(lines):
@@ -232,22 +294,27 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        notices = _notice_pairs()
+        notices = _notice_pairs({**NOTICES, UNKNOWN: TERMS})
         for batch in batches:
             for piece in in_slices(batch, "text"):
                 found = _Words(piece.column(1))
                 first, last, owner = found.paragraphs()
                 chances = _softmax(sent.value.sureness * found.scores(sent.value.weights, first, last))
                 licenses: list[set[str]] = [set() for _ in range(piece.num_rows)]
-                best = chances[:, 2:].argmax(axis=1)
-                for k in np.flatnonzero(1 - chances[:, 0] >= MIN_PROBABILITY).tolist():
-                    family = FAMILIES[best[k]]
-                    if _compared(found, int(first[k]), int(last[k]), notices)[family] >= MIN_NOTICE_SHARE:
-                        licenses[owner[k]].add(family)
-                    elif 1 - chances[k, 0] >= MIN_UNKNOWN_PROBABILITY:
+                flagged = np.flatnonzero(1 - chances[:, 0] >= MIN_PROBABILITY).tolist()
+                held = [(owner[k], *one) for k in flagged for one in _held_notices(found, int(first[k]), int(last[k]), notices)]
+                for text, family, _, _ in held:
+                    if family != UNKNOWN:
+                        licenses[text].add(family)
+                confirmed = np.zeros(len(found.pairs), bool)
+                for text, _, start, end in held:
+                    confirmed[start:end] |= bool(licenses[text])
+                for k in flagged:
+                    rest = _outside(int(first[k]), int(last[k]), confirmed)
+                    scores = sent.value.sureness * found.score_of(sent.value.weights, rest)
+                    if len(rest) and 1 - _softmax(scores[None])[0, 0] >= MIN_UNKNOWN_PROBABILITY:
                         licenses[owner[k]].add(UNKNOWN)
-                # A paragraph that cuts a notice in two does not make it unknown.
-                named = [sorted(one - {UNKNOWN} or one) for one in licenses]
+                named = [sorted(one) for one in licenses]
                 score = np.zeros(piece.num_rows)
                 np.maximum.at(score, owner, 1 - chances[:, 0])
                 yield pa.RecordBatch.from_arrays(
