@@ -130,7 +130,7 @@ def ingest_wire_records(spark: SparkSession, wire: DataFrame, warehouse: str,
     return append_readings(spark, warehouse, parse_files(contents), loaded_at or load_time())
 
 
-def _loadable(manifests: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def loadable_files(manifests: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Given the existing ``files`` (column staged): the (manifest, file) pairs
     to load, and a load error for each manifest that lacks a mandatory file."""
     e = manifest_entries(manifests).join(files, F.col("path") == F.col("staged"), "left")
@@ -157,7 +157,7 @@ def manifest_load_of(manifests: DataFrame, wire: DataFrame) -> tuple[DataFrame,
     Only files listed by manifests whose mandatory files all exist are
     parsed; each such file is parsed once, however many manifests list it.
     """
-    pairs, failures = _loadable(manifests, wire.select(F.col("file").alias("staged")).distinct())
+    pairs, failures = loadable_files(manifests, wire.select(F.col("file").alias("staged")).distinct())
     listed = wire.join(pairs.select("file").distinct(), "file", "left_semi")
     return _rows_of(pairs, file_contents(listed).select("file", "content")), failures
 
@@ -170,7 +170,7 @@ def load_manifest_files(spark: SparkSession, root: str, manifest_folder: str = "
     path = new_work_folder(spark, "listed-files")
     read_paths(manifest_entries(manifests).select("path").distinct(), root).write.parquet(path)
     found = spark.read.parquet(path).where("found")
-    pairs, failures = _loadable(manifests, found.select(F.col("file").alias("staged")))
+    pairs, failures = loadable_files(manifests, found.select(F.col("file").alias("staged")))
     readable = found.where(F.col("content").isNotNull()).select("file", "content")
     return _rows_of(pairs, readable.join(pairs.select("file").distinct(), "file", "left_semi")), failures
 

@@ -159,7 +159,10 @@ def stale_sensors_of(star: Star, reading: DataFrame, as_of: datetime, minutes: i
     )
     sensors = installed_sensors(star).select("guid", "message_guid", "site_id", "location")
     j = sensors.join(per_guid, F.col("message_guid") == F.col("reading_guid"), "left")
-    return j.where(F.col("fresh").isNull()).select("guid", "site_id", "location", "last_ts").distinct()
+    # Devices or sites registered twice with different texts are still one sensor.
+    return j.where(F.col("fresh").isNull()).groupBy("message_guid", "site_id").agg(
+        F.min("guid").alias("guid"), F.min("location").alias("location"), F.max("last_ts").alias("last_ts")
+    ).select("guid", "site_id", "location", "last_ts")
 
 
 # Jobs
@@ -278,9 +281,10 @@ WITH a AS (SELECT CAST(max(ts) AS BIGINT) AS hi FROM reading WHERE ts <= floor(e
            FROM sensor_link l JOIN sensor_device d ON l.sensor_id = d.id
            JOIN service_event e ON l.history_id = e.id JOIN sensor_site st ON l.location_id = st.id
            WHERE d.active AND e.action = 'INSTALLED')
-SELECT DISTINCT s.guid, s.site_id, s.location,
+SELECT min(s.guid) AS guid, s.site_id, min(s.location) AS location,
        (SELECT max(r.ts) FROM reading r WHERE r.guid = s.message_guid AND r.ts <= (SELECT hi FROM a)) AS last_ts
 FROM s
 WHERE NOT EXISTS (SELECT 1 FROM reading r WHERE r.guid = s.message_guid
                   AND r.ts >= (SELECT hi FROM a) - 1800 AND r.ts <= (SELECT hi FROM a))
+GROUP BY s.message_guid, s.site_id
 """

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from thermolake.functions.time import ntz_literal
 from thermolake.operators.checks import with_problems
+from thermolake.operators.identity import assign_identity
 from thermolake.operators.star import Star, load_star
 from thermolake.plans import reports
 from thermolake.plans.common import default_as_of
@@ -96,21 +97,23 @@ def load_star_table(spark: SparkSession, database: str, spec: TableSpec, rows: D
                     max_errors: int, starttime: datetime) -> tuple[int, int]:
     """Check and load one dimension table. Rows with a null required column
     or an over-long text are rejected and logged; if more than ``max_errors``
-    are rejected the table loads nothing. Returns (loaded, rejected)."""
+    are rejected the table loads nothing. Logged rows carry their place in the
+    table, from 0. Returns (loaded, rejected)."""
     name = WAREHOUSE_NAMES[spec.name]
-    checked = with_problems(rows.select(*spec.names), spec)
+    placed = assign_identity(rows.select(*spec.names), base=-1, column="_pos")
+    checked = with_problems(placed, spec)
     stage = f"{spark.sql(f'DESCRIBE DATABASE EXTENDED `{database}`').where(F.col('info_name') == 'Location').first()['info_value']}/_checked/{uuid.uuid4().hex}"
     checked.write.parquet(stage)
     c = spark.read.parquet(stage)
     rejected = c.where(F.size("_problems") > 0)
     n_rejected = rejected.count()
-    good = c.where(F.size("_problems") == 0).drop("_problems")
+    good = c.where(F.size("_problems") == 0).drop("_problems", "_pos")
     if n_rejected > max_errors:
         good = good.limit(0)
     truncate_reload(spark, f"`{database}`.`{name}`", good)
     errors = rejected.select(
         ntz_literal(starttime).alias("starttime"), F.lit(name).alias("table_name"),
-        F.lit(spec.name).alias("file"), F.lit(None).cast("bigint").alias("pos"),
+        F.lit(spec.name).alias("file"), F.col("_pos").alias("pos"),
         F.to_json(F.struct(*spec.names)).alias("record"), F.col("_problems").alias("problems"),
     )
     errors.write.insertInto(f"`{database}`.`load_error`")

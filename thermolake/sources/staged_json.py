@@ -42,7 +42,7 @@ def _bare(path: str) -> str:
     return re.sub(_SCHEME, "", path).lstrip("/").rstrip("/")
 
 
-def _relative(path_col: Column, prefix: str) -> Column:
+def relative_path(path_col: Column, prefix: str) -> Column:
     """The part of a file path below ``prefix``, schemes ignored on both."""
     bare = F.regexp_replace(F.regexp_replace(path_col, _SCHEME, ""), r"^/+", "")
     return F.regexp_replace(bare, "^" + re.escape(_bare(prefix) + "/"), "")
@@ -70,14 +70,14 @@ def _gzip_reader(reader):
 
 
 def _as_text(raw: DataFrame, prefix: str) -> DataFrame:
-    return raw.select(_relative(F.col("path"), prefix).alias("file"), gunzip_text(F.col("content")).alias("content"))
+    return raw.select(relative_path(F.col("path"), prefix).alias("file"), gunzip_text(F.col("content")).alias("content"))
 
 
 def read_staged_files(spark: SparkSession, prefix: str) -> DataFrame:
     """Every ``.gz`` file under ``prefix`` (manifests skipped), one row per
     file: file (path relative to prefix) and content (decompressed text)."""
     raw = _gzip_reader(spark.read).load(prefix).select("path", "content")
-    raw = raw.where(~_relative(F.col("path"), prefix).contains(f"/{MANIFEST_DIR}/"))
+    raw = raw.where(~relative_path(F.col("path"), prefix).contains(f"/{MANIFEST_DIR}/"))
     return _as_text(raw, prefix)
 
 
@@ -195,5 +195,5 @@ def stream_staged_files(spark: SparkSession, prefix: str, max_files_per_trigger:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.load(prefix).select("path", "content")
-    raw = raw.where(~_relative(F.col("path"), prefix).contains(f"/{MANIFEST_DIR}/"))
+    raw = raw.where(~relative_path(F.col("path"), prefix).contains(f"/{MANIFEST_DIR}/"))
     return _as_text(raw, prefix)
