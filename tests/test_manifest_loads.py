@@ -28,8 +28,8 @@ def stored(spark, tmp_path_factory):
     spark.createDataFrame(rows + rows[:2], "file string, pos int, received timestamp_ntz, body string").write.parquet(f"{folder}/wire_record.parquet")
     entry = lambda name, mandatory=True: (f"{URL}staged/{name}", mandatory)
     manifests = [
-        ("staged/manifests/1", [entry("a.gz"), entry("a.gz"), entry("gone.gz", False)]),
-        ("staged/manifests/2", [entry("b.gz"), entry("gone.gz")]),
+        (f"{URL}staged/manifests/1", [entry("a.gz"), entry("a.gz"), entry("gone.gz", False)]),
+        (f"{URL}staged/manifests/2", [entry("b.gz"), entry("gone.gz")]),
         ("staged/manifests/3", [entry("c.gz", None)]),
         ("staged/manifests/4", []),
     ]
@@ -42,6 +42,7 @@ def test_delivery_by_manifest(spark, stored, tmp_path):
         rows = manifest_delivery_run(spark, stored, str(tmp_path)).collect()
         got = sorted((r.manifest[-1], r.files, r.records, r.accepted, r.status) for r in rows)
         assert got == [("1", 1, 3, 1, "ok"), ("2", 1, 1, 0, "failed"), ("3", 1, 2, 2, "ok"), ("4", 0, 0, 0, "ok")]
+        assert {r.manifest for r in rows} == {f"{URL}staged/manifests/1", f"{URL}staged/manifests/2", "staged/manifests/3", "staged/manifests/4"}
         assert len({r.batch_id for r in rows}) == 4 and all(r.staged_at <= r.loaded_at for r in rows)
         store = LoadStore(spark, f"{tmp_path}/warehouse")
         readings = store.table("reading", READING_DDL).collect()

@@ -23,6 +23,7 @@ from thermolake.sources.staged_json import (
     MANIFEST_DIR,
     batch_id_of,
     manifest_entries,
+    path_in_bucket,
     read_manifests,
     read_paths,
     relative_path,
@@ -39,9 +40,10 @@ FAILED, UNLISTED, LISTED = "failed", "unlisted", "listed"
 
 
 def _log(rows: DataFrame, stage: str, at: F.Column) -> DataFrame:
-    """Delivery-log rows of (file, records, rejected, status, files)."""
+    """Delivery-log rows of (file, records, rejected, status, files). A batch's
+    number follows from its file's path, with or without the bucket's name."""
     whole = [F.col(name).cast("bigint").alias(name) for name in ("records", "rejected")]
-    return rows.select(at.alias("logged_at"), F.lit(stage).alias("stage"), batch_id_of(F.col("file")).alias("batch_id"), "file", *whole, "status", F.col("files").cast("bigint"))
+    return rows.select(at.alias("logged_at"), F.lit(stage).alias("stage"), batch_id_of(path_in_bucket(F.col("file"))).alias("batch_id"), "file", *whole, "status", F.col("files").cast("bigint"))
 
 
 def _stored(spark: SparkSession, work: str) -> Callable[[str, DataFrame], DataFrame]:
@@ -68,7 +70,7 @@ def stage_with_manifests(store: LoadStore, wire: DataFrame, manifests: DataFrame
         keep = _stored(spark, work)
         contents = keep("contents", file_contents(wire).withColumnRenamed("file", "path"))
         write_gzip_files(contents, root, f"{work}/written")
-        write_manifests(manifests, root, f"{work}/manifests")
+        write_manifests(manifests.withColumn("manifest", path_in_bucket(F.col("manifest"))), root, f"{work}/manifests")
         listed = manifest_entries(manifests).join(contents.select("path", "pushed"), "path", "left")
         batches = listed.groupBy(F.col("manifest").alias("file")).agg(F.count("pushed").alias("files"), F.coalesce(F.sum("pushed"), F.lit(0)).alias("records"))
         empty = manifests.select(F.col("manifest").alias("file")).distinct().join(batches, "file", "left").fillna(0)

@@ -164,15 +164,17 @@ def batch_id_of(file: Column) -> Column:
     return F.xxhash64(file).bitwiseAND(F.lit(2**63 - 1))
 
 
+def path_in_bucket(url: Column) -> Column:
+    """The path below the staging root that a bucket url names; a path stays."""
+    return F.when(url.startswith(STAGE_URL_PREFIX), F.substring(url, len(STAGE_URL_PREFIX) + 1, 1 << 30)).otherwise(url)
+
+
 def manifest_entries(manifests: DataFrame) -> DataFrame:
     """One row per (manifest, listed path): path is the staged file named by
     the entry's url without the bucket prefix; a path listed twice in one
     manifest is one entry, mandatory if any listing is."""
     e = manifests.select("manifest", "written", F.explode("entries").alias("e"))
-    path = F.when(
-        F.col("e.url").startswith(STAGE_URL_PREFIX), F.substring(F.col("e.url"), len(STAGE_URL_PREFIX) + 1, 1 << 30)
-    ).otherwise(F.col("e.url"))
-    return e.groupBy("manifest", "written", path.alias("path")).agg(
+    return e.groupBy("manifest", "written", path_in_bucket(F.col("e.url")).alias("path")).agg(
         F.max(F.coalesce(F.col("e.mandatory"), F.lit(False))).alias("mandatory")
     )
 
