@@ -9,7 +9,7 @@ item tells where the item would have to begin; there, window by window, item
 and document are compared exactly.
 
 Everything runs on built-in expressions. Only ids, places and hashes are
-shuffled until a document is known to be worth comparing.
+shuffled; texts are fetched for the documents that are worth comparing.
 """
 
 from __future__ import annotations
@@ -84,6 +84,30 @@ def rarest_shingles(docs: DataFrame, items: DataFrame, sizes: list[int]) -> Data
     return rarest.where("at.n > 0").select("item", "at.shingle", "at.place").distinct()
 
 
+def _hits(rows: DataFrame, begins: DataFrame, items: DataFrame) -> DataFrame:
+    """For each document (hit_id, hit_key) with a window of an item: the places
+    of its hit words and the ids of the items. ``begins`` says where an item
+    would have to begin in a document; each such place is compared by itself,
+    with only the words that the item would cover."""
+    sized = begins.join(items.select("item", F.size("item_words").alias("length")), "item")
+    tries = sized.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("item", "begin", "length")).alias("tries"))
+    tries = written(tries.select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"), "tries"), "documents-to-compare")
+    same_text = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key"))
+    texts = rows.join(tries.select("hit_id", "hit_key"), same_text, "left_semi").dropDuplicates(["doc_id", "text_key"])
+    one = texts.join(tries, same_text).select("hit_id", "hit_key", "words", F.explode("tries").alias("t"))
+    first = F.greatest(F.lit(0), F.col("t.begin"))
+    part = F.slice("words", first + 1, F.greatest(F.lit(0), F.col("t.begin") + F.col("t.length") - first))
+    pairs = one.select("hit_id", "hit_key", "t.item", first.alias("at"), (first - F.col("t.begin")).alias("skip"), part.alias("part")).join(items, "item")
+
+    last = F.size("part") - F.col("window")
+    equal = lambda k: F.slice("part", k + 1, F.col("window")) == F.slice("item_words", F.col("skip") + k + 1, F.col("window"))
+    windows = F.when(last >= 0, F.filter(F.sequence(F.lit(0), last), equal))
+    hit = pairs.select("*", windows.alias("windows")).where(F.size("windows") > 0)
+    covered = F.transform("windows", lambda k: F.sequence(F.col("at") + k, F.col("at") + k + F.col("window") - 1))
+    hit = hit.select("hit_id", "hit_key", "item_id", F.array_distinct(F.flatten(covered)).alias("places"))
+    return hit.groupBy("hit_id", "hit_key").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.collect_set("item_id").alias("item_ids"))
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """doc_id, n_words, n_hit, n_items, items_sha256 (of the sorted ids of the
     items with a window in the document, joined by commas) and contaminated,
@@ -92,37 +116,22 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     items count once; an item without id hits, but is not listed."""
     items = written(_items(benchmark, window), "benchmark-items")
     sizes = sorted(row["size"] for row in items.select("size").distinct().collect())
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    nothing = F.array().cast("array<struct<item_id:string,item_words:array<string>,window:int,begin:int>>")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), words_of(F.col("text")).alias("words"))
+    counted = rows.select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"))
     if sizes:
         keys = written(rarest_shingles(docs, items, sizes), "rarest-shingles")
-        places = _shingle_places(rows.select("doc_id", "text_key", words_of(F.col("text")).alias("words")), "words", sizes, "doc_id", "text_key")
         shingle_place = keys.select("shingle", "item", F.col("place").alias("item_place"))
-        begins = places.join(shingle_place, "shingle").select("doc_id", "text_key", "item", (F.col("place") - F.col("item_place")).alias("begin"))
-        found = begins.distinct().join(items, "item")
-        found = found.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("item_id", "item_words", "window", "begin")).alias("found"))
-        found = written(found.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "found"), "alignments")
-        same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
-        rows = rows.join(found, same, "left").withColumn("found", F.coalesce("found", nothing))
+        places = _shingle_places(rows, "words", sizes, "doc_id", "text_key").join(shingle_place, "shingle")
+        begins = places.select("doc_id", "text_key", "item", (F.col("place") - F.col("item_place")).alias("begin")).distinct()
+        hits = _hits(rows, written(begins, "alignments"), items)
+        out = counted.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key")), "left")
     else:
-        rows = rows.withColumn("found", nothing)
-
-    def equal_windows(at: Column) -> Column:
-        """Where in the document windows of the item occur at this alignment."""
-        first = F.greatest(F.lit(0), -at.begin)
-        last = F.least(F.size(at.item_words), F.size("words") - at.begin) - at.window
-        same = lambda k: F.slice(at.item_words, k + 1, at.window) == F.slice("words", at.begin + k + 1, at.window)
-        begins = F.when(last >= first, F.filter(F.sequence(first, last), same)).otherwise(F.array().cast("array<int>"))
-        return F.struct(at.item_id.alias("item_id"), F.transform(begins, lambda k: F.struct((at.begin + k).alias("begin"), at.window.alias("window"))).alias("begins"))
-
-    hits = F.filter(F.transform("found", equal_windows), lambda hit: F.size(hit.begins) > 0)
-    covered = F.transform(F.flatten(F.col("hits.begins")), lambda w: F.sequence(w.begin, w.begin + w.window - 1))
-    listed = F.array_sort(F.array_distinct(F.filter("hits.item_id", F.isnotnull)))
-    out = rows.select("doc_id", words_of(F.col("text")).alias("words"), "found").select("doc_id", F.size("words").cast("long").alias("n_words"), hits.alias("hits"))
+        out = counted.select("*", F.array().cast("array<int>").alias("places"), F.array().cast("array<string>").alias("item_ids"))
+    listed = F.array_sort(F.coalesce("item_ids", F.array().cast("array<string>")))
     out = out.select(
         "doc_id",
         "n_words",
-        F.size(F.array_distinct(F.flatten(covered))).cast("long").alias("n_hit"),
+        F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_hit"),
         F.size(listed).cast("long").alias("n_items"),
         F.sha2(F.array_join(listed, ","), 256).alias("items_sha256"),
     )
