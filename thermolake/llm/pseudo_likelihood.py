@@ -36,6 +36,8 @@ HIDDEN = 16
 CONTEXT = (-2, -1, 1, 2)
 BATCH_WORDS = 4096
 STEP = 0.05
+# Keeps the exponential of a score, a sum over the hidden values, a finite number.
+MOST_WEIGHT = 80 / HIDDEN
 # A word is listed if it occurs twice, and as often as the square root of the
 # corpus' words divided by this.
 LISTED_SHARE = 400
@@ -51,7 +53,7 @@ class Vocabulary:
 
     keys: np.ndarray
     numbers: np.ndarray
-    # For each step, the logarithms of the counts below each choice, by the
+    # For each step, the logarithms of each choice's share of the counts, by the
     # choices of the steps before.
     counts: list[np.ndarray]
     n_unlisted: int
@@ -93,7 +95,8 @@ def vocabulary(keys: np.ndarray, counts: np.ndarray, n_unlisted: int, unlisted_c
     numbers[order] = np.arange(1, len(keys) + 1)
     by_key = np.argsort(keys)
     # What has no words gets a logarithm that is as good as minus infinity.
-    logs = [np.where(one > 0, np.log(np.maximum(one, 1)), -1e4).astype(np.float32) for one in sums]
+    shares = [one / np.maximum(one.sum(axis=-1, keepdims=True), 1) for one in sums]
+    logs = [np.where(one > 0, np.log(np.maximum(one, 1e-300)), -500).astype(np.float32) for one in shares]
     return Vocabulary(keys[by_key], numbers[by_key], logs, n_unlisted + 1)
 
 
@@ -153,14 +156,19 @@ def numbered_words(column: pa.Array, known: Vocabulary) -> tuple[np.ndarray, np.
     return words, context, firsts
 
 
-def _log_shares(scores: np.ndarray) -> np.ndarray:
-    scores = scores - scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-
-def _forward(net: Weights, known: Vocabulary, path: list[np.ndarray], context: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    hidden = np.tanh(sum(net["context"][k][context[:, k]] for k in range(len(CONTEXT))))
-    return hidden, [_log_shares(hidden @ net[f"step{k}"] + known.counts[k][tuple(path[:k])]) for k in range(STEPS)]
+def _shares(net: Weights, known: Vocabulary, path: list[np.ndarray], context: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The hidden values, and for each step the share of every choice before the
+    shares are made to add up to 1."""
+    hidden = net["context"][0][context[:, 0]]
+    for k in range(1, len(CONTEXT)):
+        hidden += net["context"][k][context[:, k]]
+    np.tanh(hidden, out=hidden)
+    steps = []
+    for k in range(STEPS):
+        scores = hidden @ net[f"step{k}"]
+        scores += known.counts[k][tuple(path[:k])]
+        steps.append(np.exp(scores, out=scores))
+    return hidden, steps
 
 
 def log_probabilities(net: Weights, known: Vocabulary, words: np.ndarray, context: np.ndarray) -> np.ndarray:
@@ -168,12 +176,16 @@ def log_probabilities(net: Weights, known: Vocabulary, words: np.ndarray, contex
     out = np.where(words == UNLISTED, -np.log(known.n_unlisted), 0.0)
     for at in range(0, len(words), BATCH_WORDS):
         path = known.path(words[at : at + BATCH_WORDS])
-        _, shares = _forward(net, known, path, context[at : at + BATCH_WORDS])
-        for choice, share in zip(path, shares):
-            out[at : at + BATCH_WORDS] += share[np.arange(len(choice)), choice]
+        for choice, shares in zip(path, _shares(net, known, path, context[at : at + BATCH_WORDS])[1]):
+            chosen = shares[np.arange(len(choice)), choice]
+            out[at : at + BATCH_WORDS] += np.log(chosen / _row_sums(shares))
     return out
 
 
+def _row_sums(rows: np.ndarray) -> np.ndarray:
+    return rows @ np.ones(rows.shape[1], rows.dtype)
+
+
 class _Learner:
     """Follows the gradient with a step for each weight that shrinks with the
     slopes it has met."""
@@ -185,13 +197,14 @@ class _Learner:
 
     def learn(self, words: np.ndarray, context: np.ndarray) -> None:
         path = self.known.path(words)
-        hidden, shares = _forward(self.net, self.known, path, context)
+        hidden, steps = _shares(self.net, self.known, path, context)
         back = np.zeros_like(hidden)
-        for k, (choice, share) in enumerate(zip(path, shares)):
-            wrong = np.exp(share)
+        for k, (choice, wrong) in enumerate(zip(path, steps)):
+            wrong /= _row_sums(wrong)[:, None]
             wrong[np.arange(len(words)), choice] -= 1
             back += wrong @ self.net[f"step{k}"].T
             self._move(f"step{k}", slice(None), hidden.T @ wrong)
+            np.clip(self.net[f"step{k}"], -MOST_WEIGHT, MOST_WEIGHT, out=self.net[f"step{k}"])
         back *= 1 - hidden**2
         for k in range(len(CONTEXT)):
             seen, slope = _summed(context[:, k], back)
@@ -204,10 +217,10 @@ class _Learner:
 
 def _summed(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys and the sum of the rows of each."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    begins = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    return keys[begins], np.add.reduceat(rows[order], begins, axis=0)
+    seen, place = np.unique(keys, return_inverse=True)
+    width = rows.shape[1]
+    cells = (place[:, None] * width + np.arange(width)).ravel()
+    return seen, np.bincount(cells, rows.ravel(), len(seen) * width).reshape(-1, width).astype(rows.dtype)
 
 
 def train(docs: DataFrame, known: Vocabulary) -> np.ndarray:
