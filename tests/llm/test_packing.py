@@ -12,7 +12,7 @@ from thermolake.llm.packing import END_OF_TEXT, TokenBytes, packed_documents, su
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def test_parts_give_the_ids_of_the_whole_text():
+def test_ids_are_those_of_the_tokenizer_file():
     plain = Tokenizer.from_file(VOCABULARY)
     with open(VOCABULARY, encoding="utf-8") as file:
         encoder = TokenBytes(file.read())
@@ -20,6 +20,12 @@ def test_parts_give_the_ids_of_the_whole_text():
     for _ in range(400):
         text = "".join(rng.choice([" ", " ", "\n", "\t", "a", "don't", "Zug", "é", "12", "!", " ", "<|endoftext|>"]) for _ in range(12))
         assert encoder.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
+    anything = [chr(c) for c in (*range(0x250), *range(0x600, 0x700), 0x2003, 0x3000, 0x3042, 0x4E2D, 0xFEFF, 0x1F600, 0x0301, 0x200D)]
+    for _ in range(2000):
+        text = "".join(rng.choices(anything, k=30))
+        assert encoder.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
+    for token in plain.get_vocab():
+        assert encoder.encode(token) == np.array(plain.encode(token, add_special_tokens=False).ids, "<u4").tobytes(), repr(token)
 
 
 def test_every_token_has_one_place(spark):
