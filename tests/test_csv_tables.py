@@ -4,12 +4,14 @@ commas, quotes and line breaks, byte-order marks and CRLF line ends."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from thermolake.sources.csv_tables import csv_load_errors, load_csv_table
+from thermolake.plans.warehouse import create_star_schema, file_layout, load_csv_folder, write_clustered
+from thermolake.sources.csv_tables import load_csv_table
 from thermolake.tables import MAKER, SENSOR_DEVICE, SENSOR_LINK
 
 # Made-up device rows for the test; the header names differ from the table's
@@ -61,10 +63,25 @@ def test_quoted_null_mark_is_text(spark):
     assert [r.notes for r in rows] == ["\\N", 'a,"\\N",b']
 
 
-def test_rows_with_wrong_number_of_fields_become_load_errors(spark):
-    # Made-up makers: one name holds an unquoted comma, one row is short, one note is very long.
-    text = "id,name,website,notes\n" + "1,Acme, Inc,site,note\n" + "2,Short\n" + f"3,Good,site,{'n' * 200_000}\n"
-    folder = _folder({"a.csv": text})
-    assert [(r.id, r.name, len(r.notes)) for r in load_csv_table(spark, folder, MAKER).collect()] == [(3, "Good", 200_000)]
-    errors = csv_load_errors(spark, folder, MAKER, F.lit("2026-01-01").cast("timestamp_ntz")).orderBy("pos").collect()
-    assert [(r.pos, r.record) for r in errors] == [(0, "1,Acme, Inc,site,note"), (1, "2,Short")]
+def test_bad_rows_become_load_errors_and_the_others_load(spark, tmp_path):
+    # Made-up makers: an unquoted comma, a short row, an id that is no number, missing values, a long name.
+    text = "id,name,website,notes\n" + "1,Acme, Inc,site,note\n" + "2,Short\n" + '3,"Good\nname",site,\\N\n' \
+        + f'4x,\\N,site,\\N\n5,{"é" * 51},"",x\n'
+    create_star_schema(spark, "csv_load_test", str(tmp_path / "db"))
+    for _ in range(2):
+        load_csv_folder(spark, "csv_load_test", MAKER, _folder({"a.csv": text}), datetime.datetime(2026, 1, 1))
+        assert [tuple(r) for r in spark.table("csv_load_test.manufacturer").collect()] == [(3, "Good\nname", "site", None)]
+    errors = spark.table("csv_load_test.load_error").orderBy("pos").collect()[::2]
+    assert [(e.table_name, e.pos, e.record.split(",")[0], [(p.column_name, p.raw_value) for p in e.problems]) for e in errors] == [
+        ("maker", 0, "1", [("", None)]), ("maker", 1, "2", [("", None)]), ("maker", 3, "4x", [("id", "4x"), ("name", None)]), ("maker", 4, "5", [("name", "é" * 51)]),
+    ]
+    spark.sql("DROP DATABASE csv_load_test CASCADE")
+
+
+def test_clustered_files_do_not_overlap(spark, tmp_path):
+    write_clustered(spark.range(5000).select((F.col("id") * 37 % 5000).alias("ts")), str(tmp_path / "t"), partitions=6)
+    files = file_layout(spark, str(tmp_path / "t")).orderBy("file_rank").collect()
+    assert len(files) == 6 and sum(f.rows for f in files) == 5000
+    assert all(a.max_key < b.min_key for a, b in zip(files, files[1:]))
+    write_clustered(spark.range(100).withColumnRenamed("id", "ts"), str(tmp_path / "small"))
+    assert file_layout(spark, str(tmp_path / "small")).count() == 1

@@ -23,8 +23,11 @@ from thermolake.plans import reports
 from thermolake.plans.common import default_as_of
 from thermolake.plans.ingest import load_time
 from thermolake.session import new_work_folder
+from thermolake.sources.csv_tables import checked_csv_rows, csv_load_errors, typed_csv_rows
 from thermolake.tables import LOAD_ERROR_DDL, READING, STAR_TABLES, WAREHOUSE_NAMES, TableSpec, read_table
 
+# About 128 MB of readings.
+ROWS_PER_FILE = 8_000_000
 VIEW_NAMES = ("sensor_msg_detail", "sensor_msg_count", "sensor_avg_temp", "sensor_avg_temp_current", "message_latency")
 
 
@@ -51,8 +54,9 @@ def write_clustered(df: DataFrame, path: str, key: str = "ts", partitions: int |
     one key range in ascending order, so min/max statistics let time filters
     skip whole files. The range bounds come from sampling, so a busy key
     value cannot pile a large share of the rows into one file unless the
-    value itself repeats that often."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    value itself repeats that often. Without ``partitions``, the number of
+    files follows the number of rows."""
+    n = partitions or max(1, -(-df.count() // ROWS_PER_FILE))
     df.repartitionByRange(n, key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
 
 
@@ -121,6 +125,19 @@ def load_star_table(spark: SparkSession, database: str, spec: TableSpec, rows: D
     return loaded, n_rejected
 
 
+def load_csv_folder(spark: SparkSession, database: str, spec: TableSpec, path: str, starttime: datetime) -> None:
+    """Replace one star table with the good rows of the CSV files under
+    ``path``, and log every other row with its bad fields, however many."""
+    stage = new_work_folder(spark, "checked-csv")
+    checked_csv_rows(spark, path, spec).write.parquet(stage)
+    checked = spark.read.parquet(stage)
+    good = typed_csv_rows(checked.where(F.size("problems") == 0), spec)
+    for name in spec.generated:
+        good = assign_identity(good, column=name)
+    truncate_reload(spark, f"`{database}`.`{WAREHOUSE_NAMES[spec.name]}`", good)
+    csv_load_errors(checked, spec, ntz_literal(starttime)).write.insertInto(f"`{database}`.`load_error`")
+
+
 def seed_star_load(spark: SparkSession, folder: str, max_errors: int = 0, database: str | None = None,
                    location: str | None = None) -> DataFrame:
     """Create the warehouse and load the five star tables from ``folder``,

@@ -11,10 +11,9 @@ CRLF.
 Spark's CSV reader cannot keep an empty field apart from the null mark (it
 reads both as null), so each file is read whole and parsed by Python's csv
 module inside ``mapInPandas``: one task per file, Arrow batches out, and
-the typing afterwards in Spark expressions. A value that does not fit its
-column type becomes null and is caught by the load's not-null checks instead
-of failing the job. A row with more or fewer fields than the table has columns
-cannot be bound; it is kept out of the table and listed as a load error. Seed files are dimension exports, sized for one task
+the checks and the typing afterwards in Spark expressions. A row with a bad
+field, or with more or fewer fields than the table has columns, is kept out of
+the table and listed as a load error. Seed files are dimension exports, sized for one task
 each; a larger table is simply more files.
 """
 
@@ -31,8 +30,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from thermolake.operators.checks import MISSING, TOO_LONG
 from thermolake.operators.identity import assign_identity
-from thermolake.tables import TableSpec
+from thermolake.operators.records import WRONG_TYPE
+from thermolake.tables import Column, TableSpec
 
 NULL_MARK = r"\N"
 BOM = "\ufeff"
@@ -72,7 +73,7 @@ def _parse_files(columns: list[str]):
                         line = io.StringIO()
                         csv.writer(line, lineterminator="").writerow(row)
                         text = line.getvalue().replace(_LITERAL_MARK, NULL_MARK)
-                        out.append([None] * width + [file, pos, text])
+                        out.append(row[:1] + [None] * (width - 1) + [file, pos, text])
                         continue
                     values = [None if v == NULL_MARK else NULL_MARK if v == _LITERAL_MARK else v for v in row]
                     out.append(values + [file, pos, None])
@@ -85,7 +86,7 @@ def read_positional_csv(spark: SparkSession, path: str, columns: list[str]) -> D
     """Every CSV file under ``path`` with its header line skipped and its
     fields bound by position to ``columns``, as text. The further columns
     _file, _pos and _misfit tell the source of a row, and its text if it has
-    the wrong number of fields."""
+    the wrong number of fields; of these, only the first field is kept."""
     files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     files = files.select(F.col("_metadata.file_path").alias("file"), "value")
     schema = StructType([StructField(c, StringType()) for c in columns])
@@ -105,15 +106,40 @@ def _file_columns(spec: TableSpec) -> list[str]:
     return [c.name for c in spec.columns if c.name not in spec.generated]
 
 
-def csv_load_errors(spark: SparkSession, path: str, spec: TableSpec, starttime: F.Column) -> DataFrame:
-    """The rows under ``path`` that have the wrong number of fields for
-    ``spec``, in the load-error layout."""
-    misfits = read_positional_csv(spark, path, _file_columns(spec)).where("_misfit IS NOT NULL")
+def _field_problem(column: Column) -> F.Column:
+    """What is wrong with a field's text; null if nothing is."""
+    text = F.col(column.name)
+    reason = F.when(text.isNull(), F.lit(MISSING) if column.required else F.lit(None))
+    reason = reason.when(_typed(text, column.type).isNull(), F.lit(WRONG_TYPE))
+    if column.max_bytes is not None:
+        reason = reason.when(F.octet_length(text) > column.max_bytes, F.lit(TOO_LONG))
+    return F.when(reason.isNotNull(), F.struct(F.lit(column.name).alias("column_name"), text.alias("raw_value"), reason.alias("reason")))
+
+
+def checked_csv_rows(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Every row under ``path`` as text, with its source and ``problems``: one
+    for each field that has no value where one is needed, cannot be read as the
+    column's type, or is too long; a single one without a column name if the
+    number of fields is wrong."""
+    columns = [c for c in spec.columns if c.name not in spec.generated]
     none = F.lit(None).cast("string").alias("raw_value")
-    problem = F.struct(F.lit("").alias("column_name"), none, F.lit(WRONG_FIELD_COUNT).alias("reason"))
-    return misfits.select(
+    misfit = F.array(F.struct(F.lit("").alias("column_name"), none, F.lit(WRONG_FIELD_COUNT).alias("reason")))
+    fields = F.array_compact(F.array(*map(_field_problem, columns)))
+    rows = read_positional_csv(spark, path, [c.name for c in columns])
+    return rows.withColumn("problems", F.when(F.col("_misfit").isNull(), fields).otherwise(misfit))
+
+
+def typed_csv_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows of text typed to the columns that a CSV file of ``spec`` has."""
+    return rows.select(*(_typed(F.col(c.name), c.type).alias(c.name) for c in spec.columns if c.name not in spec.generated))
+
+
+def csv_load_errors(checked: DataFrame, spec: TableSpec, starttime: F.Column) -> DataFrame:
+    """The ``checked_csv_rows`` with problems, in the load-error layout."""
+    text = F.to_csv(F.struct(*_file_columns(spec)), {"nullValue": NULL_MARK})
+    return checked.where(F.size("problems") > 0).select(
         starttime.alias("starttime"), F.lit(spec.name).alias("table_name"), F.col("_file").alias("file"),
-        F.col("_pos").alias("pos"), F.col("_misfit").alias("record"), F.array(problem).alias("problems"),
+        F.col("_pos").alias("pos"), F.coalesce("_misfit", text).alias("record"), "problems",
     )
 
 
@@ -123,8 +149,7 @@ def load_csv_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame
     wrong number of fields are left to ``csv_load_errors``."""
     file_columns = _file_columns(spec)
     text = read_positional_csv(spark, path, file_columns).where("_misfit IS NULL")
-    typed = text.select(*[_typed(F.col(c.name), c.type).alias(c.name)
-                          for c in spec.columns if c.name in file_columns])
+    typed = typed_csv_rows(text, spec)
     for name in spec.generated:
         typed = assign_identity(typed, column=name)
     return typed.select(*spec.names)
