@@ -9,6 +9,7 @@ from decimal import Decimal
 from thermolake.operators.defaults import apply_defaults
 from thermolake.operators.identity import assign_identity
 from thermolake.plans import diagnostics
+from thermolake.plans.delivery import delivery_lag_percentiles_of
 from thermolake.plans.staging import encode_messages_of
 from thermolake.tables import READING, SENSOR_DEVICE
 
@@ -42,3 +43,13 @@ def test_reports_keep_their_order(spark, folder, duck):
     assert times == sorted(times, reverse=True) and len(times) > 1
     starts = [r.starttime for r in diagnostics.recent_load_errors(spark, folder).collect()]
     assert starts == [r[0] for r in duck.execute("SELECT starttime FROM load_error ORDER BY starttime DESC LIMIT 10").fetchall()]
+
+
+def test_lag_percentiles_of_a_day(spark):
+    start = datetime.datetime(2026, 1, 1, 23, 59, 59)
+    after = lambda s: start + datetime.timedelta(seconds=s)
+    rows = [(start, "Staging ", k, 1, 0, "ok") for k in range(200)] + [(after(k + 0.5), "loading", k, 1, 0, "failed") for k in range(200)]
+    rows += [(after(2), "staging", 900, 1, 0, "ok"), (after(1), "loading", 900, 1, 0, "ok"), (start, "staging", 901, 1, 0, "ok"), (start, "loading", 902, 1, 0, "ok")]
+    log = spark.createDataFrame(rows + rows[:5], "logged_at timestamp_ntz, stage string, batch_id long, records long, rejected long, status string")
+    got = sorted(tuple(r) for r in delivery_lag_percentiles_of(log).collect())
+    assert got == [(datetime.date(2026, 1, 1), 200, 99, 189, 197), (datetime.date(2026, 1, 2), 1, -1, -1, -1)]

@@ -57,6 +57,16 @@ def delivery_batch_lag_of(log: DataFrame) -> DataFrame:
     )
 
 
+def delivery_lag_percentiles_of(log: DataFrame) -> DataFrame:
+    """Per UTC day of staging: the batches that were staged and loaded, and the
+    median, 95th and 99th percentile of the seconds between the two, each one of
+    the day's lags and off by at most one in 10,000 ranks."""
+    lags = delivery_batch_lag_of(log).where("lag_seconds IS NOT NULL")
+    shares = F.percentile_approx("lag_seconds", [0.5, 0.95, 0.99], 10_000)
+    days = lags.groupBy(F.to_date("staged_at").alias("day")).agg(F.count("*").alias("batches"), shares.alias("p"))
+    return days.select("day", "batches", *(F.col("p")[k].alias(name) for k, name in enumerate(("p50", "p95", "p99"))))
+
+
 def retained(log: DataFrame, as_of: datetime, keep: timedelta = RETENTION) -> DataFrame:
     """Rows logged within ``keep`` before ``as_of``, both ends included."""
     return log.where(
@@ -72,6 +82,10 @@ def delivery_batch_lag(spark: SparkSession, folder: str) -> DataFrame:
     return delivery_batch_lag_of(read_table(spark, folder, "delivery_entry"))
 
 
+def delivery_lag_percentiles_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery_lag_percentiles_of(read_table(spark, folder, "delivery_entry"))
+
+
 def delivery_log_retention(spark: SparkSession, folder: str, as_of: datetime | None = None,
                            target: str | None = None) -> DataFrame:
     """Rewrite the delivery log keeping seven days before ``as_of`` (default:
