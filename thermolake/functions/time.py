@@ -51,7 +51,12 @@ def minute_index(seconds: Column | str) -> Column:
 
 def epoch_day(seconds: Column | str) -> Column:
     """UTC calendar date of an epoch-second value."""
-    return F.date_from_unix_date(F.floor(_col(seconds) / F.lit(86400)).cast("int"))
+    return F.date_from_unix_date(day_number(seconds))
+
+
+def day_number(seconds: Column | str) -> Column:
+    """Whole UTC days since the epoch of an epoch-second value, as int."""
+    return F.floor(_col(seconds) / F.lit(86400)).cast("int")
 
 
 def epoch_hour(seconds: Column | str) -> Column:

@@ -20,6 +20,27 @@ from thermolake.session import path_exists
 _LOADS = "_loads"
 
 
+def publish_file(spark: SparkSession, path: str, text: str, draft: str) -> bool:
+    """Put a small file at ``path`` as a whole; False if there is one already.
+    ``draft`` is an unused path in the same file system."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    fs = jvm.org.apache.hadoop.fs
+    draft, final = fs.Path(draft), fs.Path(path)
+    system = final.getFileSystem(conf)
+    out = system.create(draft, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    system.mkdirs(final.getParent())
+    never_replace = spark.sparkContext._gateway.new_array(fs.Options.Rename, 0)
+    try:
+        fs.FileContext.getFileContext(final.toUri(), conf).rename(draft, final, never_replace)
+    except Exception:
+        if system.exists(final):
+            return False
+        raise
+    return True
+
+
 class LoadStore:
     """The tables under ``root``. The file system must not let a rename replace
     an existing file, as HDFS does not."""
@@ -60,20 +81,5 @@ class LoadStore:
 
     def _enter(self, entry: dict) -> bool:
         """Add a load to the list; False if its number is taken."""
-        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
-        fs = jvm.org.apache.hadoop.fs
-        draft = fs.Path(f"{self.root}/_work/{entry['load']}.json")
-        final = fs.Path(f"{self.root}/{_LOADS}/{entry['number']:012d}.json")
-        system = final.getFileSystem(conf)
-        out = system.create(draft, True)
-        out.write(bytearray(json.dumps(entry).encode()))
-        out.close()
-        system.mkdirs(final.getParent())
-        never_replace = self.spark.sparkContext._gateway.new_array(fs.Options.Rename, 0)
-        try:
-            fs.FileContext.getFileContext(final.toUri(), conf).rename(draft, final, never_replace)
-        except Exception:
-            if system.exists(final):
-                return False
-            raise
-        return True
+        final = f"{self.root}/{_LOADS}/{entry['number']:012d}.json"
+        return publish_file(self.spark, final, json.dumps(entry), f"{self.root}/_work/{entry['load']}.json")

@@ -15,13 +15,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermolake.functions.time import ntz_literal
+from thermolake.functions.time import day_number, ntz_literal
 from thermolake.operators.checks import with_problems
 from thermolake.operators.identity import assign_identity
 from thermolake.operators.star import Star, load_star
 from thermolake.plans import reports
 from thermolake.plans.common import default_as_of
 from thermolake.plans.ingest import load_time
+from thermolake.plans.range_table import RangeTable
 from thermolake.session import new_work_folder
 from thermolake.sources.csv_tables import checked_csv_rows, csv_load_errors, typed_csv_rows
 from thermolake.tables import LOAD_ERROR_DDL, READING, STAR_TABLES, WAREHOUSE_NAMES, TableSpec, read_table
@@ -198,30 +199,13 @@ def write_clustered_readings(spark: SparkSession, folder: str, key: str = "ts",
 def upsert_readings(spark: SparkSession, table_path: str, updates: DataFrame) -> DataFrame:
     """Merge readings keyed by (guid, ts). Of all rows of a key, stored and
     new, the one with the largest id stays, so applying updates again, or late,
-    changes nothing. Each merge writes the next numbered version of the table
-    (Parquet has no MERGE) and reads the newest one that was completed. Returns
-    the merged table."""
-    complete, newest = _versions(spark, table_path)
+    changes nothing. Only the days (UTC, of ts) that the updates touch are read
+    and rewritten. Returns the merged table."""
     rows = updates.select("id", "guid", "ts", "temp", "created")
-    if complete is not None:
-        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(f"{table_path}/v={complete:09d}"))
-    version = f"{table_path}/v={newest + 1:09d}"
-    _latest_per_key(rows).write.parquet(version)
-    return spark.read.parquet(version)
-
-
-def _versions(spark: SparkSession, table_path: str) -> tuple[int | None, int]:
-    """The newest completed version of a table, or None, and the newest one
-    that was begun, or 0."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path}/v=*")
-    fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
-    begun, complete = [0], []
-    for found in fs.globStatus(pattern) or []:
-        number = int(found.getPath().getName()[2:])
-        begun.append(number)
-        if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(found.getPath(), "_SUCCESS")):
-            complete.append(number)
-    return max(complete, default=None), max(begun)
+    table = RangeTable(spark, table_path, f"{READING.ddl()}, day_number int", "day_number")
+    days = [row[0] for row in rows.select(day_number("ts")).distinct().collect()]
+    table.merge(days, lambda stored: _latest_per_key(stored.select(*rows.columns).union(rows)).withColumn("day_number", day_number("ts")))
+    return table.rows().select(*rows.columns)
 
 
 def _latest_per_key(df: DataFrame) -> DataFrame:
