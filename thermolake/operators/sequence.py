@@ -82,3 +82,19 @@ def running_max(df: DataFrame, order: Sequence[str], bucket: Column, value: Colu
     carry = summary.select(F.col("_bucket").alias("_cb"), F.max("_bmax").over(across).alias("_carry"))
     j = local.join(F.broadcast(carry), F.col("_bucket") == F.col("_cb"))
     return j.withColumn(name, F.greatest("_local", "_carry")).drop("_bucket", "_v", "_local", "_cb", "_carry")
+
+
+def total_before(df: DataFrame, key: str, order: str, value: str, name: str, path: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same ``key`` that
+    come earlier in ``order``, which is unique within a key.
+
+    The rows are stored at ``path`` in ranges of key and order. A range starts
+    from the totals of those before it, so a large key takes several tasks."""
+    df.repartitionByRange(key, order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
+    inside = Window.partitionBy("_range", key).orderBy(order)
+    ranges = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy("_range", key).agg(F.sum(value).alias("_total"))
+    totals = totals.select("_range", key, F.coalesce(F.sum("_total").over(ranges), F.lit(0)).alias("_earlier"))
+    summed = rows.withColumn("_upto", F.sum(value).over(inside)).join(totals, ["_range", key])
+    return summed.withColumn(name, F.col("_earlier") + F.col("_upto") - F.col(value)).drop("_range", "_earlier", "_upto")

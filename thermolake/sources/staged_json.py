@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import gzip
 import re
+import shutil
 import sys
 import zlib
 
@@ -21,7 +22,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from thermolake.streaming.sources import MAX_FILE_AGE
 
@@ -32,6 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Bucket URL prefix that manifest entries carry in front of the staged path.
 STAGE_URL_PREFIX = "s3x://telemetry-bucket/"
 MANIFEST_DIR = "manifests"
+CHUNK_BYTES = 1 << 20
 
 
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:"
@@ -158,6 +160,59 @@ def read_paths(paths: DataFrame, root: str) -> DataFrame:
     return paths.select("path").mapInPandas(read, "file string, found boolean, content string")
 
 
+def text_sizes(files: DataFrame, root: str) -> DataFrame:
+    """``files`` (with a column ``file``, a path below ``root``) with ``bytes``,
+    the decompressed size; null if the file is missing or is not gzip data."""
+
+    def size(fs, path: str) -> int | None:
+        try:
+            with fs.open_input_stream(path, compression=None) as raw, gzip.GzipFile(fileobj=raw) as text:
+                return sum(map(len, iter(lambda: text.read(CHUNK_BYTES), b"")))
+        except (OSError, EOFError, zlib.error):
+            return None
+
+    def measure(batches):
+        fs, base = _file_system(root)
+        for pdf in batches:
+            yield pdf.assign(bytes=pd.array([size(fs, f"{base}/{path}") for path in pdf["file"]], dtype="Int64"))
+
+    return files.mapInPandas(measure, StructType([*files.schema.fields, StructField("bytes", LongType())]))
+
+
+def merge_gzip_files(files: DataFrame, root: str, target: str) -> DataFrame:
+    """Write the texts of ``files`` (columns file and merged, paths below
+    ``root`` and ``target``) back to back into the gzip files that ``merged``
+    names, and add ``position``, where each begins. The rows of a merged file
+    follow one another in one partition. Texts pass through in chunks, and a task
+    that runs again writes the same bytes."""
+
+    def merge(batches):
+        (source, below), (fs, base) = _file_system(root), _file_system(target)
+        name, raw, out = None, None, None
+
+        def close():
+            if out:
+                out.close()
+                raw.close()
+
+        for pdf in batches:
+            positions = []
+            for path, merged in zip(pdf["file"], pdf["merged"]):
+                if merged != name:
+                    close()
+                    name = merged
+                    fs.create_dir(f"{base}/{name}".rsplit("/", 1)[0], recursive=True)
+                    raw = fs.open_output_stream(f"{base}/{name}", compression=None)
+                    out = gzip.GzipFile(filename="", fileobj=raw, mode="wb", mtime=0)
+                positions.append(out.tell())
+                with source.open_input_stream(f"{below}/{path}", compression=None) as packed, gzip.GzipFile(fileobj=packed) as text:
+                    shutil.copyfileobj(text, out, CHUNK_BYTES)
+            yield pdf.assign(position=pd.Series(positions, index=pdf.index, dtype="int64"))
+        close()
+
+    return files.mapInPandas(merge, StructType([*files.schema.fields, StructField("position", LongType())]))
+
+
 def batch_id_of(file: Column) -> Column:
     """The delivery batch of a staged file, from its path below the staging
     root, so that staging and loading log it under the same number."""
