@@ -13,8 +13,9 @@ that hold only what can match:
 2. Regions whose anchor occurs once cannot match. Regions that are equal
    throughout match throughout.
 3. Different regions with one anchor may share some of their windows: the
-   borders of copied passages. They meet in a shard, whose suffix array is
-   built by induced sorting and tells which windows occur twice.
+   borders of copied passages. A window has 75 more bytes on one side of its
+   anchor, so only regions that share these can. They meet in a shard, whose
+   suffix array is built by induced sorting and tells which windows occur twice.
 
 An anchor with very many different regions would fill a shard by itself. Its
 windows are counted by their hashes instead, which spreads them evenly.
@@ -27,18 +28,19 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolake.llm.suffix_array import common_prefixes, suffix_array
 from thermolake.llm.tables import stored_table, written
-from thermolake.llm.textbytes import SpanHashes, flat, in_slices, running, spans
+from thermolake.llm.textbytes import SpanHashes, flat, in_slices, repeated, running, spans
 
 LENGTH = 200
 ANCHOR_BYTES = 50
 # More different regions than this at one anchor are compared by hashes.
 SHARD_REGIONS = 500
 SHARD_BYTES = 1 << 20
+TASK_REGIONS = 20_000
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -80,7 +82,7 @@ def _region_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(anchors[anchor[first]].view(np.int64)),
                     pa.array(hashes.of(first, last + LENGTH).view(np.int64)),
                 ],
-                names=["doc_id", "text_key", "start", "length", "anchor", "region"],
+                names=["id", "text_key", "start", "length", "anchor", "region"],
             )
 
 
@@ -113,13 +115,35 @@ def _runs(rows: pa.Table, window: np.ndarray, offsets: np.ndarray) -> pa.RecordB
     )
 
 
+def _may_match(anchors: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which regions share their anchor and the bytes on one side of it, half of
+    what a window has left, with another one."""
+    hashes = SpanHashes(data)
+    owner = np.repeat(np.arange(len(anchors)), np.diff(offsets))
+    at = np.arange(len(data) - ANCHOR_BYTES + 1)
+    places = np.flatnonzero(hashes.of(at, at + ANCHOR_BYTES).view(np.int64) == anchors[owner[at]])
+    # A region's anchor is the first place in it that looks like the anchor.
+    anchor = places[np.unique(owner[places], return_index=True)[1]]
+    side = (LENGTH - ANCHOR_BYTES) // 2
+    before = np.flatnonzero(anchor - side >= offsets[:-1])
+    after = np.flatnonzero(anchor + ANCHOR_BYTES + side <= offsets[1:])
+    starts = np.r_[anchor[before] - side, anchor[after]]
+    shared, _ = repeated(hashes.of(starts, starts + ANCHOR_BYTES + side))
+    found = np.zeros(len(anchors), bool)
+    found[np.r_[before, after][shared]] = True
+    return found
+
+
 def _compare_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Builds a suffix array over all regions of some anchors at a time and
     marks windows that share their whole length with a neighbour in it. Rows
     come sorted by anchor."""
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
+        rows = rows.filter(pa.array(_may_match(rows.column(0).to_numpy(), *flat(rows.column(2)))))
         data, offsets = flat(rows.column(2))
+        if not len(data):
+            return _runs(rows, np.zeros(0, bool), offsets)
         owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         # A 0 ends each region; no window holds one.
         text = np.zeros(len(data) + len(offsets) - 1, np.int64)
@@ -178,10 +202,25 @@ def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
+def _between_single_windows(regions: DataFrame) -> DataFrame:
+    """The byte runs of each region that its repeated windows cover, found as
+    what lies between the windows that occur once. These are counted before they
+    are shuffled, and each tells by itself where it belongs."""
+    windows = regions.mapInArrow(_window_hashes, "anchor long, region long, from int, window long")
+    once = windows.groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("anchor", "region", "from")).alias("at")).where("n = 1")
+    single = once.groupBy("at.anchor", "at.region").agg(F.sort_array(F.collect_list("at.from")).alias("single"))
+    sized = regions.select("anchor", "region", (F.length("bytes") - LENGTH + 1).alias("windows"))
+    edges = F.concat(F.array(F.lit(-1)), F.coalesce("single", F.array().cast("array<int>")), F.array("windows"))
+    gaps = sized.join(single, ["anchor", "region"], "left").select("anchor", "region", edges.alias("edges"))
+    run = lambda a, b: F.struct((a + 1).alias("from"), (b + LENGTH - 1).alias("to"))
+    runs = F.zip_with(F.slice("edges", 1, F.size("edges") - 1), F.slice("edges", 2, F.size("edges") - 1), run)
+    return gaps.select("anchor", "region", F.inline(F.filter(runs, lambda r: r["to"] - r["from"] >= LENGTH)))
+
+
 def _repeated_parts(texts: DataFrame, regions: DataFrame) -> DataFrame:
     """``anchor``, ``region``, ``from`` and ``to``: the bytes of each region
     that lie in a repeated window."""
-    where = F.struct("doc_id", "text_key", "start", "length")
+    where = F.struct("id", "text_key", "start", "length")
     distinct = regions.groupBy("anchor", "region").agg(F.count("*").alias("n"), F.min(where).alias("at"))
     distinct = written(distinct, "passage-regions")
     whole = distinct.where("n > 1").select("anchor", "region", F.lit(0).alias("from"), F.col("at.length").alias("to"))
@@ -189,31 +228,25 @@ def _repeated_parts(texts: DataFrame, regions: DataFrame) -> DataFrame:
     variants = distinct.groupBy("anchor").agg(F.count("*").alias("variants"), F.min("n").alias("least"))
     # Where every region of an anchor occurs twice, nothing is left to compare.
     mixed = distinct.join(variants.where("variants > 1 AND least = 1"), "anchor")
-    listed = mixed.groupBy(F.col("at.doc_id").alias("id"), F.col("at.text_key").alias("key")).agg(
+    listed = mixed.groupBy("at.id", "at.text_key").agg(
         F.collect_list(F.struct("anchor", "region", "at.start", "at.length")).alias("listed")
     )
-    one_each = texts.join(listed, _same_text()).dropDuplicates(["doc_id", "text_key"]).select("text", "listed")
+    one_each = texts.join(listed, ["id", "text_key"]).dropDuplicates(["id", "text_key"]).select("text", "listed")
     cut = one_each.mapInArrow(_cut_regions, "anchor long, region long, bytes binary")
     cut = written(cut.join(variants.select("anchor", "variants"), "anchor").select("anchor", "region", "bytes", "variants"), "passage-texts")
 
     few = cut.where(F.col("variants") <= SHARD_REGIONS).select("anchor", "region", "bytes")
-    shards = few.repartition("anchor").sortWithinPartitions("anchor")
+    # Sorting suffixes takes far longer than reading them, so the tasks are
+    # counted by the regions.
+    shards = few.repartition(few.count() // TASK_REGIONS + 1, "anchor").sortWithinPartitions("anchor")
     compared = shards.mapInArrow(_compare_regions, "anchor long, region long, from int, to int")
-
-    many = cut.where(F.col("variants") > SHARD_REGIONS).select("anchor", "region", "bytes")
-    windows = written(many.mapInArrow(_window_hashes, "anchor long, region long, from int, window long"), "passage-windows")
-    twice = windows.groupBy("window").count().where("count > 1").select("window")
-    counted = windows.join(twice, "window", "left_semi").select("anchor", "region", "from", (F.col("from") + LENGTH).alias("to"))
+    counted = _between_single_windows(cut.where(F.col("variants") > SHARD_REGIONS).select("anchor", "region", "bytes"))
 
     once = distinct.where("n = 1").select("anchor", "region")
     parts = compared.unionByName(counted).join(once, ["anchor", "region"], "left_semi")
     return written(whole.unionByName(parts), "repeated-parts")
 
 
-def _same_text() -> Column:
-    return F.col("doc_id").eqNullSafe(F.col("id")) & F.col("text_key").eqNullSafe(F.col("key"))
-
-
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in in_slices(batch, "text"):
@@ -248,13 +281,15 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     UTF-8, as a passage may begin inside a character. A null text counts as
     empty; rows that repeat a text of 200 bytes or more lose all of it, with
     equal ids or not. Columns other than doc_id and text are not read."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    regions = texts.mapInArrow(_region_rows, "doc_id long, text_key long, start long, length int, anchor long, region long")
+    doc_id = F.col("doc_id").cast("long")
+    # The short key tells apart texts that have one id.
+    texts = docs.select(F.coalesce(doc_id, F.xxhash64("text")).alias("id"), F.hash("text").alias("text_key"), "text", doc_id.alias("doc_id"))
+    regions = texts.select("id", "text_key", "text").mapInArrow(_region_rows, "id long, text_key int, start long, length int, anchor long, region long")
     regions = written(regions, "passages")
     parts = regions.join(_repeated_parts(texts, regions), ["anchor", "region"])
     found = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
-    covered = parts.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.collect_list(found).alias("spans"))
-    marked = texts.join(written(covered, "covered-spans"), _same_text(), "left").select("doc_id", "text", "spans")
+    covered = parts.groupBy("id", "text_key").agg(F.collect_list(found).alias("spans"))
+    marked = texts.join(written(covered, "covered-spans"), ["id", "text_key"], "left").select("doc_id", "text", "spans")
     return marked.mapInArrow(_without_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
