@@ -23,9 +23,11 @@ def test_every_merge_keeps_earlier_keys_and_the_largest_id(spark, tmp_path):
     assert sorted((r.guid, r.id) for r in merged.collect()) == [("g0", 20), ("g1", 11), ("g2", 12), ("g3", 13)]
 
 
-def test_an_unfinished_version_is_passed_over(spark, tmp_path):
+def test_an_unfinished_merge_is_passed_over(spark, tmp_path):
     target = tmp_path / "readings"
     upsert_readings(spark, str(target), _batch(spark, (1, "a", 1)))
-    (target / "v=000000002").mkdir()
+    left = target / "part=unfinished" / "day_number=0"
+    left.mkdir(parents=True)
+    (left / "part-0.parquet").write_bytes(b"cut off")
     merged = upsert_readings(spark, str(target), _batch(spark, (2, "b", 1)))
     assert sorted(r.guid for r in merged.collect()) == ["a", "b"]
