@@ -14,6 +14,7 @@ from comparison import assert_same_rows, duck_over
 from thermolake.plans import reports
 from thermolake.plans.ingest import staged_json_rows
 from thermolake.sources.staged_json import read_manifests, read_staged_files
+from thermolake.streaming import ingest
 from thermolake.streaming import reports as streams
 from thermolake.streaming import staging as staging_streams
 from thermolake.streaming.ingest import delivery_log, stream_ingest
@@ -175,3 +176,15 @@ def test_load_error_stream_survives_restart(spark, scale):
     _drop_last_commit(f"{work}/checkpoint")
     result = streams.stream_load_errors_by_reason(spark, target, work=work, max_files_per_trigger=1)
     assert_same_rows(result, duck_over(source), streams.STREAM_LOAD_ERRORS_BY_REASON_SQL)
+
+
+def test_batches_are_listed_in_few_tasks(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="listing-")
+    os.makedirs(f"{work}/in")
+    with gzip.open(f"{work}/in/a.gz", "wt") as out:
+        out.write('{"guid":"g","ts":1,"temp":2}')
+    seen, before = [], spark.conf.get(ingest.LISTING_TASKS)
+    monkeypatch.setattr(ingest, "load_batch", lambda session, files, *rest: seen.append(files.sparkSession.conf.get(ingest.LISTING_TASKS)))
+    ingest.stream_ingest(spark, f"{work}/in", f"{work}/warehouse", f"{work}/checkpoint")
+    assert seen == [str(spark.sparkContext.defaultParallelism)]
+    assert spark.conf.get(ingest.LISTING_TASKS) == before
