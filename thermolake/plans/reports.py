@@ -1,8 +1,8 @@
 """The sensor reports over installed, active devices, and the latency report.
 
 The grouped reports aggregate readings per guid before the star join (see
-``per_guid_totals``); only the row-level reports join raw readings, and they
-broadcast the installed-sensor side only after measuring it.
+``per_guid_totals``); only the row-level reports join raw readings, which pass
+by a hash table of the installed sensors.
 """
 
 from __future__ import annotations
