@@ -8,9 +8,11 @@ import datetime
 import os
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from thermolake.plans.warehouse import create_star_schema, file_layout, load_csv_folder, write_clustered
+from thermolake.sources import csv_tables
 from thermolake.sources.csv_tables import load_csv_table
 from thermolake.tables import MAKER, SENSOR_DEVICE, SENSOR_LINK
 
@@ -85,3 +87,10 @@ def test_clustered_files_do_not_overlap(spark, tmp_path):
     assert all(a.max_key < b.min_key for a, b in zip(files, files[1:]))
     write_clustered(spark.range(100).withColumnRenamed("id", "ts"), str(tmp_path / "small"))
     assert file_layout(spark, str(tmp_path / "small")).count() == 1
+
+
+def test_a_large_file_passes_in_parts():
+    path = _folder({"a.csv": "id,name\n" + "".join(f"{k},n\n" for k in range(12_001))}) + "/a.csv"
+    parts = list(csv_tables._parse_files(["id", "name"])([pd.DataFrame({"file": [path], "path": [path]})]))
+    assert [len(part) for part in parts] == [5_000, 5_000, 2_001]
+    assert parts[-1].iloc[-1].tolist() == ["12000", "n", path, 12_000, None]

@@ -9,12 +9,12 @@ string, and booleans are written ``1`` and ``0``. Line ends may be LF or
 CRLF.
 
 Spark's CSV reader cannot keep an empty field apart from the null mark (it
-reads both as null), so each file is read whole and parsed by Python's csv
-module inside ``mapInPandas``: one task per file, Arrow batches out, and
+reads both as null), so each file is parsed by Python's csv module inside
+``mapInPandas``: one task reads a file, a few thousand rows at a time, and
 the checks and the typing afterwards in Spark expressions. A row with a bad
 field, or with more or fewer fields than the table has columns, is kept out of
-the table and listed as a load error. Seed files are dimension exports, sized for one task
-each; a larger table is simply more files.
+the table and listed as a load error. Seed files are dimension exports, each read
+by one task; more files load in parallel.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ import csv
 import io
 import re
 import sys
+from collections.abc import Iterable, Iterator
+from itertools import islice
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -33,10 +36,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from thermolake.operators.checks import MISSING, TOO_LONG
 from thermolake.operators.identity import assign_identity
 from thermolake.operators.records import WRONG_TYPE
+from thermolake.sources.staged_json import file_system
 from thermolake.tables import Column, TableSpec
 
 NULL_MARK = r"\N"
-BOM = "\ufeff"
+ROWS_AT_ONCE = 5_000
 
 # A whole field written as "\N" (quoted) is the two-character text, not a
 # null. Inside quoted text every quote is doubled, so a lone quote pair
@@ -58,26 +62,30 @@ WRONG_FIELD_COUNT = "Number of fields differs from number of columns"
 def _parse_files(columns: list[str]):
     width = len(columns)
 
+    def rows_of(file: str, lines: Iterable[str]) -> Iterator[list[str | int | None]]:
+        rows = csv.reader(_QUOTED_NULL_MARK.sub(_LITERAL_MARK, line) for line in lines)
+        next(rows, None)
+        for pos, row in enumerate(filter(None, rows)):
+            if len(row) != width:
+                line = io.StringIO()
+                csv.writer(line, lineterminator="").writerow(row)
+                text = line.getvalue().replace(_LITERAL_MARK, NULL_MARK)
+                yield row[:1] + [None] * (width - 1) + [file, pos, text]
+                continue
+            values = [None if v == NULL_MARK else NULL_MARK if v == _LITERAL_MARK else v for v in row]
+            yield values + [file, pos, None]
+
     def parse(batches):
         # Long notes are a matter for the load's length checks.
         csv.field_size_limit(sys.maxsize)
         for pdf in batches:
-            out: list[list[str | None]] = []
-            for file, content in zip(pdf["file"], pdf["value"]):
-                text = content[1:] if content.startswith(BOM) else content
-                text = _QUOTED_NULL_MARK.sub(_LITERAL_MARK, text)
-                rows = csv.reader(io.StringIO(text, newline=""))
-                next(rows, None)
-                for pos, row in enumerate(filter(None, rows)):
-                    if len(row) != width:
-                        line = io.StringIO()
-                        csv.writer(line, lineterminator="").writerow(row)
-                        text = line.getvalue().replace(_LITERAL_MARK, NULL_MARK)
-                        out.append(row[:1] + [None] * (width - 1) + [file, pos, text])
-                        continue
-                    values = [None if v == NULL_MARK else NULL_MARK if v == _LITERAL_MARK else v for v in row]
-                    out.append(values + [file, pos, None])
-            yield pd.DataFrame(out, columns=[*columns, *_SOURCE], dtype=object)
+            for file, path in zip(pdf["file"], pdf["path"]):
+                fs, place = file_system(quote(path, safe="/:"))
+                with fs.open_input_stream(place, compression=None) as raw:
+                    # The signature drops a byte-order mark.
+                    rows = rows_of(file, io.TextIOWrapper(raw, "utf-8-sig", errors="replace", newline=""))
+                    while part := list(islice(rows, ROWS_AT_ONCE)):
+                        yield pd.DataFrame(part, columns=[*columns, *_SOURCE], dtype=object)
 
     return parse
 
@@ -87,8 +95,8 @@ def read_positional_csv(spark: SparkSession, path: str, columns: list[str]) -> D
     fields bound by position to ``columns``, as text. The further columns
     _file, _pos and _misfit tell the source of a row, and its text if it has
     the wrong number of fields; of these, only the first field is kept."""
-    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-    files = files.select(F.col("_metadata.file_path").alias("file"), "value")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = files.select(F.col("_metadata.file_path").alias("file"), "path")
     schema = StructType([StructField(c, StringType()) for c in columns])
     schema = schema.add("_file", "string").add("_pos", "long").add("_misfit", "string")
     return files.mapInPandas(_parse_files(columns), schema)
