@@ -43,3 +43,8 @@ def assert_same_rows(df, con, sql: str) -> None:
     assert df.columns == [d[0] for d in res.description]
     a, b = as_multiset(got), as_multiset(want)
     assert a == b, f"only in Spark: {list((a - b).items())[:3]}; only in SQL: {list((b - a).items())[:3]}"
+
+
+def plan_of(df) -> str:
+    """The physical plan that Spark starts with, from the result down."""
+    return df._jdf.queryExecution().executedPlan().toString()

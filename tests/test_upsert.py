@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 
+from comparison import plan_of
+from thermolake.plans.range_table import RangeTable
 from thermolake.plans.warehouse import upsert_readings
 
 LOADED = datetime.datetime(2026, 1, 1)
@@ -31,3 +33,11 @@ def test_an_unfinished_merge_is_passed_over(spark, tmp_path):
     (left / "part-0.parquet").write_bytes(b"cut off")
     merged = upsert_readings(spark, str(target), _batch(spark, (2, "b", 1)))
     assert sorted(r.guid for r in merged.collect()) == ["a", "b"]
+
+
+def test_a_merge_moves_its_rows_once(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(RangeTable, "merge", lambda table, days, build: written.append(build(table.rows())))
+    upsert_readings(spark, str(tmp_path / "readings"), _batch(spark, (1, "a", 1)))
+    plan = plan_of(written[0])
+    assert plan.count("Exchange") == 1 and "rangepartitioning(day_number" in plan

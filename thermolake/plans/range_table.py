@@ -14,7 +14,6 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from thermolake.plans.load_store import publish_file
 
@@ -35,14 +34,14 @@ class RangeTable:
     def merge(self, ranges: Iterable[int], build: Callable[[DataFrame], DataFrame]) -> list[int]:
         """Replace each of ``ranges`` by the rows that ``build`` makes of their
         present ones, and return the ranges written. ``build`` must keep at least
-        a row of each; it runs again if another merge came first."""
+        a row of each; it runs again if another merge came first. Every partition
+        that it returns becomes a file in each range that it has rows of."""
         wanted = {str(value) for value in ranges}
         while wanted:
             number, folders = self._newest()
             rows = build(self._read({value: folder for value, folder in folders.items() if value in wanted}))
             folder = uuid.uuid4().hex
-            # Makes files of a good size, also where one range holds most rows.
-            rows.hint("rebalance", F.col(self.key)).write.partitionBy(self.key).parquet(f"{self.root}/part={folder}")
+            rows.write.partitionBy(self.key).parquet(f"{self.root}/part={folder}")
             written = {name.partition("=")[2]: folder for name in self._names(f"part={folder}/{self.key}=*")}
             entry = json.dumps({**folders, **written})
             if publish_file(self.spark, f"{self.root}/{_LISTS}/{number + 1:012d}.json", entry, f"{self.root}/_drafts/{folder}"):

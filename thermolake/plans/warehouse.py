@@ -204,17 +204,19 @@ def upsert_readings(spark: SparkSession, table_path: str, updates: DataFrame) ->
     rows = updates.select("id", "guid", "ts", "temp", "created")
     table = RangeTable(spark, table_path, f"{READING.ddl()}, day_number int", "day_number")
     days = [row[0] for row in rows.select(day_number("ts")).distinct().collect()]
-    table.merge(days, lambda stored: _latest_per_key(stored.select(*rows.columns).union(rows)).withColumn("day_number", day_number("ts")))
+    table.merge(days, lambda stored: _latest_per_key(stored.select(*rows.columns).union(rows)))
     return table.rows().select(*rows.columns)
 
 
 def _latest_per_key(df: DataFrame) -> DataFrame:
-    """The row with the largest id per (guid, ts), by aggregation (no window,
-    so a busy guid spreads over its many ts values)."""
+    """The row with the largest id per (guid, ts), and its day_number. Rows move
+    once: dealt out in the order of day, guid and ts, they are next to the other
+    rows of their key and also lie as the days are stored. A busy guid spreads
+    over its many ts values."""
+    keys = ["day_number", "guid", "ts"]
+    placed = df.withColumn("day_number", day_number("ts")).repartitionByRange(*keys)
     best = F.max_by(F.struct("id", "temp", "created"), "id")
-    g = df.groupBy("guid", "ts").agg(best.alias("b"))
-    return g.select(F.col("b.id").alias("id"), "guid", "ts", F.col("b.temp").alias("temp"),
-                    F.col("b.created").alias("created"))
+    return placed.groupBy(*keys).agg(best.alias("b")).select("b.id", "guid", "ts", "b.temp", "b.created", "day_number")
 
 
 def reading_upsert_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
