@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 from decimal import Decimal
 
+from comparison import plan_of
 from thermolake.plans.daily_rollup import apply_load, figures, rollup_table
 from thermolake.plans.range_table import RangeTable
 
@@ -38,6 +39,13 @@ def test_loads_change_only_their_days(spark, tmp_path):
     assert [(r.loads, r.last_load) for r in figures(table).orderBy("guid").collect()] == [(3, third), (2, second), (1, third)]
 
 
+def test_a_load_moves_its_rows_once(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(RangeTable, "merge", lambda table, days, build: written.append(build(table.rows())))
+    apply_load(rollup_table(spark, str(tmp_path / "daily")), load(spark, (1, "a", 10, "1.00")), datetime.date(2026, 1, 1))
+    assert plan_of(written[0]).count("Exchange") == 1
+
+
 def test_a_merge_that_comes_second_starts_over(spark, tmp_path):
     rows = lambda *values: spark.createDataFrame(list(values), "name string, size long, week int")
     table, other = (RangeTable(spark, str(tmp_path / "t"), "name string, size long, week int", "week") for _ in range(2))

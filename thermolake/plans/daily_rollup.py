@@ -40,25 +40,32 @@ def apply_load(table: RangeTable, reading: DataFrame, load: date) -> list[int]:
     """Bring the readings of the load of day ``load`` into the table and return
     the days rewritten, counted from 1970. Applying a load again, or an earlier
     one late, gives the same table."""
-    fresh = reading.select("guid", "ts", "id", "temp", F.lit(True).alias("fresh"), F.lit(None).cast("array<date>").alias("load_days"))
-    days = [row[0] for row in fresh.select(day_number("ts")).distinct().collect()]
+    measured = F.array(F.struct("ts", "id", "temp")).alias("measured")
+    fresh = reading.select("guid", day_number("ts").alias("day_number"), measured, F.lit(True).alias("fresh"), F.lit(None).cast("array<date>").alias("load_days"))
+    days = [row[0] for row in fresh.select("day_number").distinct().collect()]
 
     def merged(stored: DataFrame) -> DataFrame:
-        # The first measurement of a row carries the row's loads.
-        carried = lambda m, k: F.struct(m["ts"].alias("ts"), m["id"].alias("id"), m["temp"].alias("temp"), F.lit(False).alias("fresh"), F.when(k == 0, F.col("load_days")).alias("load_days"))
-        known = stored.select("guid", F.inline(F.transform("measured", carried)))
-        loads = [F.bool_or("fresh").alias("fresh"), F.max("load_days").alias("load_days")]
-        latest = known.unionByName(fresh).groupBy("guid", "ts").agg(F.max(F.struct("id", "temp")).alias("m"), *loads)
-        by_day = latest.groupBy("guid", day_number("ts").alias("day_number")).agg(
-            F.min(epoch_day("ts")).alias("day"), F.count("*").alias("measurements"),
-            F.min("m.temp").alias("min_temp"), F.max("m.temp").alias("max_temp"),
-            truncated_mean(F.sum(cents("m.temp")), F.count("*")).alias("avg_temp"),
-            F.sort_array(F.collect_list(F.struct("ts", "m.id", "m.temp"))).alias("measured"), *loads,
+        # Stored days move as one row each, and only those with new readings are
+        # worked out again.
+        known = stored.select("guid", "day_number", "measured", F.lit(False).alias("fresh"), "load_days")
+        by_day = known.unionByName(fresh).groupBy("guid", "day_number").agg(
+            F.flatten(F.collect_list("measured")).alias("all"), F.bool_or("fresh").alias("fresh"), F.max("load_days").alias("load_days"),
         )
+        by_day = by_day.withColumn("all", F.when(F.col("fresh"), F.sort_array("all")).otherwise(F.col("all")))
+        # Of readings with one ts, the last in order has the highest id.
+        last = lambda m, k: ~F.get("all", k + 1)["ts"].eqNullSafe(m["ts"])
+        by_day = by_day.withColumn("measured", F.when(F.col("fresh"), F.filter("all", last)).otherwise(F.col("all")))
         before = F.coalesce("load_days", F.array().cast("array<date>"))
         all_loads = F.when(F.col("fresh"), F.array_union(before, F.array(F.lit(load)))).otherwise(before)
         by_day = by_day.withColumn("load_days", F.array_sort(all_loads))
-        return by_day.withColumn("loads", F.size("load_days").cast("long")).withColumn("last_load", F.element_at("load_days", -1)).drop("fresh")
+        total = F.aggregate("measured", F.lit(0).cast("long"), lambda sum, m: sum + F.coalesce(cents(m["temp"]), F.lit(0)))
+        return by_day.select(
+            "guid", F.date_from_unix_date("day_number").alias("day"), F.size("measured").cast("long").alias("measurements"),
+            F.array_min("measured.temp").alias("min_temp"), F.array_max("measured.temp").alias("max_temp"),
+            F.when(F.array_max("measured.temp").isNotNull(), truncated_mean(total, F.size("measured"))).alias("avg_temp"),
+            F.size("load_days").cast("long").alias("loads"), F.element_at("load_days", -1).alias("last_load"),
+            "measured", "load_days", "day_number",
+        )
 
     return table.merge(days, merged)
 
