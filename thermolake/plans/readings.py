@@ -55,9 +55,11 @@ def temperature_outliers_of(reading: DataFrame, z: float = 3.0) -> DataFrame:
 
 
 def replayed_readings_of(reading: DataFrame) -> DataFrame:
-    """(guid, ts, temp) loaded under more than one id."""
+    """(guid, ts, temp) loaded under more than one id. Few readings are, so they
+    are dealt out before they are grouped: grouping the rows of a part of the table
+    first would hold nearly all of them in memory and save nothing."""
     return (
-        reading.groupBy("guid", "ts", "temp")
+        reading.repartition("guid", "ts", "temp").groupBy("guid", "ts", "temp")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("id").alias("first_id"),
