@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime
 from decimal import Decimal
 
+from comparison import plan_of
+
 from thermolake.operators.medians import exact_medians
 from thermolake.operators.star import Star
-from thermolake.plans.device_history import DAY, calibration_shifts, clock_drift, hot_spells, installs, readings_at_site
+from thermolake.plans.device_history import DAY, calibration_shifts, clock_drift, hot_spells, installs, readings_at_site, totals_before
+from thermolake.session import setting
 
 READING = "id long, guid string, ts long, temp decimal(5,2), created timestamp_ntz"
 
@@ -86,3 +89,12 @@ def test_medians_over_bucket_borders(spark):
     df = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "key string, v long")
     got = {r.key: (r.n, r["median"]) for r in exact_medians(df, ["key"], "v", 256).collect()}
     assert got == {"odd": (3, 1.0), "even": (4, 255.0), "far": (2, 0.0), "one": (1, 256.0), "same": (9, 7.0)}
+
+
+def test_readings_without_a_calibration_are_not_sorted(spark):
+    times = spark.createDataFrame([("a", 5)], "guid string, at long")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        totals = totals_before(readings(spark, [("a", 1, 2), ("b", 1, 3)]), times)
+        semi = [line for line in plan_of(totals).splitlines() if "LeftSemi" in line]
+        assert rows_of(totals) == [("a", 5, 1, 200)]
+    assert semi and all("ShuffledHashJoin" in line for line in semi)

@@ -96,10 +96,11 @@ def totals_before(reading: DataFrame, times: DataFrame) -> DataFrame:
     ts before ``at``, and the sum of their temperatures in hundredths.
 
     Whole days come from daily totals; only readings on the day of an asked
-    time are put in order."""
+    time are put in order. The asked guids and days are hashed, so that all other
+    readings pass by them unsorted."""
     rows = reading.select("guid", "ts", cents("temp").alias("cents"), _day("ts").alias("day"))
     asked = times.select("guid", "at", _day("at").alias("day")).distinct()
-    rows = rows.join(asked.select("guid").distinct(), "guid", "left_semi")
+    rows = rows.join(asked.select("guid").distinct().hint("shuffle_hash"), "guid", "left_semi")
     daily = rows.groupBy("guid", "day").agg(F.count("*").alias("n"), F.sum("cents").alias("cents"))
     asked_days = asked.select("guid", "day").distinct()
     earlier = Window.partitionBy("guid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
@@ -107,7 +108,7 @@ def totals_before(reading: DataFrame, times: DataFrame) -> DataFrame:
         "guid", "day", "asked", F.sum("n").over(earlier).alias("days_n"), F.sum("cents").over(earlier).alias("days_cents")
     )
     zero = F.lit(0).cast("long")
-    same_day = rows.join(asked_days, ["guid", "day"], "left_semi").select("guid", "day", "ts", F.lit(1).alias("n"), "cents")
+    same_day = rows.join(asked_days.hint("shuffle_hash"), ["guid", "day"], "left_semi").select("guid", "day", "ts", F.lit(1).alias("n"), "cents")
     together = same_day.union(asked.select("guid", "day", "at", F.lit(0), zero))
     upto = Window.partitionBy("guid", "day").orderBy("ts", "n").rowsBetween(Window.unboundedPreceding, 0)
     inside = together.select("guid", "day", F.col("ts").alias("at"), "n", F.sum("n").over(upto).alias("day_n"), F.sum("cents").over(upto).alias("day_cents")).where("n = 0")
