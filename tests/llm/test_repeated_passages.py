@@ -63,6 +63,25 @@ def test_anchors_with_many_regions(spark, monkeypatch):
     check(spark, passages(random.Random(6)))
 
 
+def test_one_passage_in_many_texts_is_not_compared_window_by_window(spark, monkeypatch):
+    """Two texts in three hold the whole passage, the others parts of it."""
+    monkeypatch.setattr(repeated_passages, "SHARD_REGIONS", 3)
+    kept, rows = repeated_passages.written, Counter()
+
+    def counted(df, purpose):
+        stored = kept(df, purpose)
+        rows[purpose] = max(rows[purpose], stored.count())
+        return stored
+
+    monkeypatch.setattr(repeated_passages, "written", counted)
+    rng = random.Random(8)
+    passage = " ".join(words(rng, 90))
+    inside = lambda k: passage if k % 3 else passage[k : 250 + k]
+    texts = [" ".join(words(rng, 40)) + inside(k) + " ".join(words(rng, 40)) for k in range(60)]
+    check(spark, texts)
+    assert 0 < rows["window-blocks"] <= 6 * rows["passage-texts"]
+
+
 def test_odd_rows(spark):
     text = " ".join(str(k) for k in range(200))
     docs = documents(spark, [(1, text), (1, text), (None, text[:250]), (None, None), (2, "short")])

@@ -18,12 +18,14 @@ that hold only what can match:
    suffix array is built by induced sorting and tells which windows occur twice.
 
 An anchor with very many different regions would fill a shard by itself. Its
-windows are counted by their hashes instead, which spreads them evenly.
+windows are counted by hashes instead, which spreads them evenly: first many
+neighbouring windows at a time, then fewer where these leave it open.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,8 @@ ANCHOR_BYTES = 50
 SHARD_REGIONS = 500
 SHARD_BYTES = 1 << 20
 TASK_REGIONS = 20_000
+# Neighbouring windows that are counted together, step by step.
+BLOCKS = (64, 16, 4, 1)
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -115,15 +119,20 @@ def _runs(rows: pa.Table, window: np.ndarray, offsets: np.ndarray) -> pa.RecordB
     )
 
 
+def _anchor_places(hashes: SpanHashes, anchors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the anchor of each region lies: the first place in it that looks
+    like the anchor."""
+    owner = np.repeat(np.arange(len(anchors)), np.diff(offsets))
+    at = np.arange(offsets[-1] - ANCHOR_BYTES + 1)
+    places = np.flatnonzero(hashes.of(at, at + ANCHOR_BYTES).view(np.int64) == anchors[owner[at]])
+    return places[np.unique(owner[places], return_index=True)[1]]
+
+
 def _may_match(anchors: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Which regions share their anchor and the bytes on one side of it, half of
     what a window has left, with another one."""
     hashes = SpanHashes(data)
-    owner = np.repeat(np.arange(len(anchors)), np.diff(offsets))
-    at = np.arange(len(data) - ANCHOR_BYTES + 1)
-    places = np.flatnonzero(hashes.of(at, at + ANCHOR_BYTES).view(np.int64) == anchors[owner[at]])
-    # A region's anchor is the first place in it that looks like the anchor.
-    anchor = places[np.unique(owner[places], return_index=True)[1]]
+    anchor = _anchor_places(hashes, anchors, offsets)
     side = (LENGTH - ANCHOR_BYTES) // 2
     before = np.flatnonzero(anchor - side >= offsets[:-1])
     after = np.flatnonzero(anchor + ANCHOR_BYTES + side <= offsets[1:])
@@ -184,37 +193,64 @@ def _in_shards(rows: pa.Table, compare: Callable[[pa.Table], pa.RecordBatch]) ->
         yield compare(rows.slice(start, stop - start))
 
 
-def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_anchor_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in in_slices(batch, "bytes", most=1 << 18):
             data, offsets = flat(piece.column(2))
-            owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-            at = np.flatnonzero(np.arange(len(data)) + LENGTH <= offsets[owner + 1])
-            of = pa.array(owner[at])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    piece.column(0).take(of),
-                    piece.column(1).take(of),
-                    pa.array((at - offsets[owner[at]]).astype(np.int32)),
-                    pa.array(SpanHashes(data).of(at, at + LENGTH).view(np.int64)),
-                ],
-                names=["anchor", "region", "from", "window"],
-            )
+            place = _anchor_places(SpanHashes(data), piece.column(0).to_numpy(), offsets) - offsets[:-1]
+            yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(place.astype(np.int32))], names=["anchor", "region", "bytes", "place"])
+
+
+def _blocks(regions: DataFrame, size: int) -> DataFrame:
+    """The windows ``low`` to ``high`` of each region in blocks of up to ``size``.
+    A window's number is how far its anchor lies from its start, so equal windows
+    have equal numbers. ``core`` stands for the bytes that all windows of the
+    block have in common, ``whole`` for all bytes of those in the region."""
+    begins = F.sequence(F.col("low") - F.col("low") % size, F.col("high"), F.lit(size))
+    cut = regions.withColumn("block", F.explode(begins)).withColumns(
+        {"low": F.greatest("low", "block"), "high": F.least("high", F.col("block") + size - 1)}
+    )
+    span = lambda start, length: F.xxhash64(F.substring("bytes", F.col("place") - start + 1, length))
+    return cut.withColumns(
+        {"core": span(F.col("block"), F.lit(LENGTH + 1 - size)), "whole": span(F.col("high"), F.col("high") - F.col("low") + LENGTH)}
+    ).drop("block")
+
+
+def _single_windows(regions: DataFrame) -> DataFrame:
+    """``anchor``, ``region``, ``first`` and ``last``: the windows of each region
+    that occur once. Where the core of a block occurs once, so do all its windows.
+    Blocks that are equal throughout hold none; one of them stays, ``known`` to be
+    repeated, for others to be compared with. What is left is cut further."""
+    windows = F.length("bytes") - LENGTH
+    left = regions.mapInArrow(_with_anchor_places, "anchor long, region long, bytes binary, place int")
+    left = left.withColumns({"low": F.col("place") - windows, "high": F.col("place"), "known": F.lit(False)})
+    found = []
+    for size in BLOCKS:
+        blocks = written(_blocks(left, size), "window-blocks")
+        # Blocks are counted before they are shuffled, and one that occurs once
+        # tells by itself where it belongs.
+        where = F.struct("anchor", "region", "low", "high", "place", "known")
+        once = blocks.groupBy("core").agg(F.count("*").alias("n"), F.min(where).alias("at")).where("n = 1").select("at.*")
+        once = written(once, "single-windows")
+        found.append(once.where("NOT known").select("anchor", "region", (F.col("place") - F.col("high")).alias("first"), (F.col("place") - F.col("low")).alias("last")))
+        one = F.struct("anchor", "region", "bytes", "place", "low", "high")
+        alike = blocks.join(once, ["anchor", "region", "low"], "left_anti").groupBy("whole")
+        alike = alike.agg(F.min(one).alias("one"), (F.max("known") | (F.count("*") > 1)).alias("known"))
+        left = alike.select("one.*", "known")
+    return reduce(DataFrame.unionByName, found)
 
 
 def _between_single_windows(regions: DataFrame) -> DataFrame:
     """The byte runs of each region that its repeated windows cover, found as
-    what lies between the windows that occur once. These are counted before they
-    are shuffled, and each tells by itself where it belongs."""
-    windows = regions.mapInArrow(_window_hashes, "anchor long, region long, from int, window long")
-    once = windows.groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("anchor", "region", "from")).alias("at")).where("n = 1")
-    single = once.groupBy("at.anchor", "at.region").agg(F.sort_array(F.collect_list("at.from")).alias("single"))
+    what lies between the windows that occur once."""
+    single = _single_windows(regions).groupBy("anchor", "region").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("single"))
     sized = regions.select("anchor", "region", (F.length("bytes") - LENGTH + 1).alias("windows"))
-    edges = F.concat(F.array(F.lit(-1)), F.coalesce("single", F.array().cast("array<int>")), F.array("windows"))
-    gaps = sized.join(single, ["anchor", "region"], "left").select("anchor", "region", edges.alias("edges"))
+    none = F.array().cast("array<int>")
+    before = F.concat(F.array(F.lit(-1)), F.coalesce("single.last", none))
+    after = F.concat(F.coalesce("single.first", none), F.array("windows"))
     run = lambda a, b: F.struct((a + 1).alias("from"), (b + LENGTH - 1).alias("to"))
-    runs = F.zip_with(F.slice("edges", 1, F.size("edges") - 1), F.slice("edges", 2, F.size("edges") - 1), run)
-    return gaps.select("anchor", "region", F.inline(F.filter(runs, lambda r: r["to"] - r["from"] >= LENGTH)))
+    runs = sized.join(single, ["anchor", "region"], "left").select("anchor", "region", F.zip_with(before, after, run).alias("runs"))
+    return runs.select("anchor", "region", F.inline(F.filter("runs", lambda r: r["to"] - r["from"] >= LENGTH)))
 
 
 def _repeated_parts(texts: DataFrame, regions: DataFrame) -> DataFrame:
