@@ -4,6 +4,7 @@ are made up."""
 from __future__ import annotations
 
 import datetime
+import glob
 from decimal import Decimal
 
 import pytest
@@ -83,3 +84,14 @@ def test_unfinished_and_simultaneous_loads(spark, tmp_path):
 
     store.publish(overtaken)
     assert sorted(r.id for r in store.table("reading", "id long, guid string").collect()) == [1, 2]
+
+
+def test_many_small_manifests_are_read_in_few_tasks(spark, tmp_path):
+    folder, n = str(tmp_path / "tables"), 600
+    spark.createDataFrame([("staged/a.gz", 0, START, _body("a0"))], "file string, pos int, received timestamp_ntz, body string").write.parquet(f"{folder}/wire_record.parquet")
+    manifests = [(f"staged/manifests/{k}", START, [(f"{URL}staged/a.gz", True)]) for k in range(n)]
+    spark.createDataFrame(manifests, "manifest string, written timestamp_ntz, entries array<struct<url:string,mandatory:boolean>>").write.parquet(f"{folder}/stage_manifest.parquet")
+    assert manifest_delivery_run(spark, folder, str(tmp_path / "work")).where("accepted = 1").count() == n
+    parts = glob.glob(f"{tmp_path}/work/warehouse/_work/*/manifests/*.parquet")
+    # Written by the staging and by the load, each in about a task per core.
+    assert 0 < len(parts) <= 2 * spark.sparkContext.defaultParallelism + 2

@@ -18,9 +18,10 @@ from thermolake.operators.identity import assign_identity
 from thermolake.operators.records import file_contents, load_errors_of, parse_files, typed_bodies
 from thermolake.plans.ingest import load_time, loadable_files
 from thermolake.plans.load_store import LoadStore
-from thermolake.session import new_work_folder
+from thermolake.session import new_work_folder, setting
 from thermolake.sources.staged_json import (
     MANIFEST_DIR,
+    OPEN_COST,
     batch_id_of,
     manifest_entries,
     path_in_bucket,
@@ -89,7 +90,8 @@ def load_by_manifests(store: LoadStore, root: str, folder: str = f"staged/{MANIF
         keep, at = _stored(spark, work), ntz_literal(load_time())
         done = store.table("delivery_log", LOG_DDL).where((F.col("stage") == LOADING) & (F.col("status") == "ok")).select(F.col("file").alias("manifest"))
         found = read_manifests(spark, f"{root.rstrip('/')}/{folder}").withColumn("manifest", relative_path(F.col("manifest"), root))
-        manifests = keep("manifests", found.join(done, "manifest", "left_anti"))
+        with setting(spark, *OPEN_COST):
+            manifests = keep("manifests", found.join(done, "manifest", "left_anti"))
         files = keep("files", read_paths(manifest_entries(manifests).select("path").distinct(), root)).where("found")
         pairs, failures = (keep(name, rows) for name, rows in zip(("pairs", "failures"), loadable_files(manifests, files.select(F.col("file").alias("staged")))))
         wanted = files.join(pairs.select("file").distinct(), "file", "left_semi")
